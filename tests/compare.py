@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -26,6 +27,8 @@ def _normal(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(lambda v: v if not isinstance(v, (bytes, bytearray, memoryview))
                            else bytes(v))
