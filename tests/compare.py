@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import glob
 import os
 
@@ -29,6 +30,8 @@ def _normal(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
             out[c] = pd.to_datetime(s).astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, decimal.Decimal)).any():
+            out[c] = s.map(lambda v: None if v is None else float(v)).astype("float64")
         elif s.dtype == object:
             out[c] = s.map(lambda v: v if not isinstance(v, (bytes, bytearray, memoryview))
                            else bytes(v))
