@@ -3,16 +3,20 @@
 Windows are `[start, start + size)`, aligned to the Unix epoch (UTC), as Spark's `window`.
 
 Sliding counts use panes: rows are first counted per key and slide-sized pane (partial
-aggregation before the shuffle, so a hot key costs one counter per pane), and only the pane
-counts are expanded into the `size / slide` windows that contain them. Expanding raw rows
-instead would push every input row through the aggregation `size / slide` times.
+aggregation before the shuffle, so a hot key costs one counter per pane). A key's count then
+stays constant over consecutive windows except where a pane enters or leaves, so each pane
+becomes two change points, a running sum over a key's change points gives runs of windows
+with one count, and each run is expanded once into its windows. No aggregation runs over the
+`size / slide` expanded copies, which is where expanding raw rows (Spark's sliding `window`)
+spends its time. A key's change points are bounded by the time span over the slide, not by
+the number of rows, so a hot key stays small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
@@ -86,10 +90,26 @@ def sliding_counts(
     panes = df.groupBy(*keys, pane.alias("_pane"), first.alias("_first")).agg(
         F.sum(amount).cast("long").alias("_n")
     )
-    expanded = panes.where(F.col("_first") <= F.col("_pane")).select(
-        *keys, "_n", F.explode(F.sequence(F.col("_first"), F.col("_pane"))).alias("_w"),
+    # A key's count is constant across consecutive windows except where a pane enters
+    # (+n at its first window) or leaves (-n after its last). Sum the changes per key and
+    # window index, run them in window order, and expand each constant run once.
+    changes = panes.where(F.col("_first") <= F.col("_pane")).select(
+        *keys, F.explode(F.array(
+            F.struct(F.col("_first").alias("j"), F.col("_n").alias("d")),
+            F.struct((F.col("_pane") + 1).alias("j"), (-F.col("_n")).alias("d")),
+        )).alias("_c"),
+    )
+    points = changes.groupBy(*keys, F.col("_c.j").alias("_j")).agg(F.sum("_c.d").alias("_d"))
+    along = Window.partitionBy(*keys).orderBy("_j")
+    runs = points.select(
+        *keys, "_j",
+        F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias(count_col),
+        F.lead("_j").over(along).alias("_next"),
+    ).where(F.col(count_col) > 0)
+    counts = runs.select(
+        *keys, count_col, F.explode(F.sequence(F.col("_j"), F.col("_next") - 1)).alias("_w")
     )
-    counts = expanded.groupBy("_w", *keys).agg(F.sum("_n").alias(count_col))
     return counts.select(
         F.timestamp_micros(F.col("_w") * step).alias("window_start"),
         F.timestamp_micros(F.col("_w") * step + width).alias("window_end"),
