@@ -36,16 +36,27 @@ _decoder = json.JSONDecoder(
 )
 
 
+def _compact(value: object) -> str:
+    """Compact JSON text of a decoded value, numbers written as they came."""
+    if isinstance(value, _NumberText):
+        return str(value)
+    if isinstance(value, str):
+        return json.dumps(value, ensure_ascii=False)
+    if isinstance(value, dict):
+        return "{" + ",".join(
+            json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()
+        ) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(_compact(v) for v in value) + "]"
+    return {True: "true", False: "false", None: "null"}[value]
+
+
 def _as_text(value: object) -> str | None:
     if value is None:
         return None
     if isinstance(value, str):
         return str(value)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _compact(value)
 
 
 def decode_object(raw: bytes | None, names: Sequence[str]) -> tuple:
