@@ -20,7 +20,7 @@ from tidepool.functions.parse import (
 )
 from tidepool.operators.ranking import ranking_report, top_n
 from tidepool.operators.scan import DEFAULT_CHUNK_WIDTH, global_running_max
-from tidepool.operators.sketches import approx_distinct, heavy_hitters
+from tidepool.operators.sketches import distinct_counts, heavy_hitters
 from tidepool.operators.windows import sliding_counts, tumbling, tumbling_counts
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table
@@ -146,11 +146,10 @@ def approx_hot_pages(spark: SparkSession, folder: str, counters: int = 2000) ->
 
 
 def approx_distinct_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct client addresses per url and hour (HyperLogLog++, 1% rsd)."""
+    """Distinct client addresses per url and hour: HyperLogLog++ (1% rsd) for busy pages,
+    exact for pages with few visitors."""
     hourly = tumbling(_events(spark, folder), "event_time", "1 hour")
-    return hourly.groupBy("window_start", "window_end", "url").agg(
-        approx_distinct("ip", 0.01).alias("visitors")
-    )
+    return distinct_counts(hourly, ["window_start", "window_end", "url"], "ip", "visitors")
 
 
 def with_high_water(events: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
