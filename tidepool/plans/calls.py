@@ -199,14 +199,39 @@ def ship_call_log_to_kafka(spark: SparkSession, folder: str) -> DataFrame:
     return call_line_messages(_lines(spark, folder)).drop("headers")
 
 
-def publish(messages: DataFrame, bootstrap_servers: str, **options: str) -> None:
-    """Write messages (topic, key, value, headers) to Kafka with Spark's Kafka writer."""
-    (
-        messages.drop("seq").write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .options(**options)
-        .save()
-    )
+DETAIL_TYPES = (
+    "id VARCHAR(64), sid VARCHAR(256), call_in VARCHAR(256), call_out VARCHAR(256), "
+    "call_type VARCHAR(256)"
+)
+
+
+def load_call_records_jdbc(
+    spark: SparkSession, lines: DataFrame, url: str, detail_table: str = "stationlog",
+    success_table: str = "success_duration", load_time: Column | None = None,
+    **properties: str,
+) -> tuple[int, int]:
+    """The call load into a database: detail rows and per-call success rows.
+
+    The lines are parsed once (persisted) for both tables. Both appends skip ids already
+    in the target, so rerunning a load or replaying a stream batch adds no rows. Returns
+    the number of rows appended to each table.
+    """
+    from tidepool.sources.jdbc import append_new
+
+    use_utc(spark)
+    parsed = parse_lines(lines).where("accepted").select(*CALL_COLUMNS).persist()
+    try:
+        detail = detail_rows(parsed, load_time=load_time)
+        success = detail.where(F.col("call_type") == SUCCESS).select(
+            "id", "sid", F.col("duration").cast("long").alias("duration")
+        )
+        return (
+            append_new(detail, url, detail_table, "id", DETAIL_TYPES, **properties),
+            append_new(success, url, success_table, "id", "id VARCHAR(64), sid VARCHAR(256)",
+                       **properties),
+        )
+    finally:
+        parsed.unpersist()
 
 
 PARSED_CALLS_SQL = r"""
