@@ -42,32 +42,22 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), F.trim(text, F.lit(" \t")).try_cast("int"))
 
 
+LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss Z"
+
+
 def log_time_utc(text: Column) -> Column:
     """Parse `dd/MM/yyyy:HH:mm:ss` as a UTC wall-clock time; null unless a real date-time.
 
-    The fields are cut out by position and assembled with `try_make_timestamp` in UTC, so the
-    result does not depend on the session zone, and day 32, month 13 or 29 February of a
-    common year give null.
+    An explicit `+0000` offset is appended before parsing, so the result does not depend on
+    the session zone; day 32, month 13, 29 February of a common year, hour 24 or second 60
+    give null.
     """
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    made = F.try_make_timestamp(
-        part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2),
-        part(18, 2).cast("decimal(16,6)"), F.lit("UTC"),
-    )
-    return F.when(text.rlike(LOG_TIME_TEXT), made)
-
-
-def zone_offset_seconds(text: Column) -> Column:
-    """Seconds east of UTC for a `+HHMM` / `-HHMM` offset, or null when malformed."""
-    sign = F.when(F.substring(text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(text, 2, 2).try_cast("int")
-    minutes = F.substring(text, 4, 2).try_cast("int")
-    return F.when(text.rlike(ZONE_TEXT), sign * (hours * 3600 + minutes * 60))
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT))
+    return F.when(text.rlike(LOG_TIME_TEXT), parsed)
 
 
-def shift_seconds(ts: Column, seconds: Column) -> Column:
-    """`ts` moved by a whole number of seconds (negative moves back)."""
-    return F.timestamp_add("SECOND", seconds, ts)
+def log_time_zoned(text: Column, zone: Column) -> Column:
+    """Parse a log time with its `+HHMM` / `-HHMM` offset into the UTC instant it names;
+    null when either part is malformed (minutes of the offset must be below 60)."""
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" "), zone), F.lit(LOG_TIME_FORMAT))
+    return F.when(text.rlike(LOG_TIME_TEXT) & zone.rlike(ZONE_TEXT), parsed)

@@ -75,7 +75,7 @@ def approx_distinct(col: str, relative_error: float = 0.01):
 
 def distinct_counts(
     df: DataFrame, groups: Sequence[str], col: str, out: str,
-    relative_error: float = 0.01, exact_below: int = 2000,
+    relative_error: float = 0.01, exact_below: int | None = 2000,
 ) -> DataFrame:
     """Distinct values of `col` per group: HyperLogLog++ for large groups, exact for small.
 
@@ -83,9 +83,15 @@ def distinct_counts(
     register and an 11-value group may read 10. Groups whose estimate is under
     `exact_below` are therefore counted exactly, by de-duplicating (group, value) pairs of
     those groups only: at most `exact_below` rows per group, which is also cheaper than
-    shipping a dense sketch for a group of a few values.
+    shipping a dense sketch for a group of a few values. With `exact_below=None` every
+    group is counted exactly by de-duplication.
     """
     groups = list(groups)
+    if exact_below is None:
+        return (
+            df.select(*groups, col).distinct()
+            .groupBy(*groups).agg(F.count(F.col(col)).alias(out))
+        )
     estimates = df.groupBy(*groups).agg(approx_distinct(col, relative_error).alias("_est"))
     small = estimates.where(F.col("_est") < exact_below).select(*groups)
     exact = (

@@ -54,31 +54,7 @@ def tumbling_counts(
     )
 
 
-def sliding_counts(
-    df: DataFrame,
-    ts: str,
-    keys: Sequence[str],
-    size: str,
-    slide: str,
-    count_col: str = "views",
-    weight: str | None = None,
-    high_water: str | None = None,
-    delay: str = "10 seconds",
-) -> DataFrame:
-    """Rows (or the sum of `weight`) per sliding window and key, in pane form.
-
-    Every row falls in `size / slide` windows; windows without rows are not emitted.
-    `size` must be a whole multiple of `slide`.
-
-    With `high_water` (a timestamp column: the largest event time seen before the row
-    arrived), the row counts only in its windows whose end is after `high_water - delay`:
-    the event-time watermark rule of a stream, applied per row. Windows already closed when
-    the row arrives do not count it; its later windows do. A null high-water mark drops
-    nothing.
-    """
-    width, step = micros(size), micros(slide)
-    if width % step:
-        raise ValueError("window size must be a whole multiple of the slide")
+def _panes(df, ts, keys, width, step, weight, high_water, delay):
     per_window = width // step
     amount = F.col(weight) if weight else F.lit(1)
     pane = F.floor(F.unix_micros(F.col(ts)) / step)
@@ -87,13 +63,17 @@ def sliding_counts(
         # window j counts when j * step + width > high_water - delay
         open_from = F.floor((F.unix_micros(F.col(high_water)) - micros(delay) - width) / step) + 1
         first = F.greatest(first, F.coalesce(open_from, first))
-    panes = df.groupBy(*keys, pane.alias("_pane"), first.alias("_first")).agg(
+    return df.groupBy(*keys, pane.alias("_pane"), first.alias("_first")).agg(
         F.sum(amount).cast("long").alias("_n")
-    )
+    ).where(F.col("_first") <= F.col("_pane"))
+
+
+def _runs(panes: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
     # A key's count is constant across consecutive windows except where a pane enters
     # (+n at its first window) or leaves (-n after its last). Sum the changes per key and
-    # window index, run them in window order, and expand each constant run once.
-    changes = panes.where(F.col("_first") <= F.col("_pane")).select(
+    # window index and run them in window order: each row is a run of windows
+    # [_j, _next) over which the key has the same count.
+    changes = panes.select(
         *keys, F.explode(F.array(
             F.struct(F.col("_first").alias("j"), F.col("_n").alias("d")),
             F.struct((F.col("_pane") + 1).alias("j"), (-F.col("_n")).alias("d")),
@@ -101,18 +81,58 @@ def sliding_counts(
     )
     points = changes.groupBy(*keys, F.col("_c.j").alias("_j")).agg(F.sum("_c.d").alias("_d"))
     along = Window.partitionBy(*keys).orderBy("_j")
-    runs = points.select(
+    return points.select(
         *keys, "_j",
         F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias(count_col),
         F.lead("_j").over(along).alias("_next"),
     ).where(F.col(count_col) > 0)
-    counts = runs.select(
+
+
+def _expand(runs: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
+    return runs.select(
         *keys, count_col, F.explode(F.sequence(F.col("_j"), F.col("_next") - 1)).alias("_w")
     )
-    return counts.select(
+
+
+def _bounds(df: DataFrame, width: int, step: int, rest: Sequence[str]) -> DataFrame:
+    return df.select(
         F.timestamp_micros(F.col("_w") * step).alias("window_start"),
         F.timestamp_micros(F.col("_w") * step + width).alias("window_end"),
-        *keys,
-        count_col,
+        *rest,
     )
+
+
+def _check(size: str, slide: str) -> tuple[int, int]:
+    width, step = micros(size), micros(slide)
+    if width % step:
+        raise ValueError("window size must be a whole multiple of the slide")
+    return width, step
+
+
+def sliding_counts(
+    df: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    size: str,
+    slide: str,
+    count_col: str = "views",
+    weight: str | None = None,
+    high_water: str | None = None,
+    delay: str = "10 seconds",
+) -> DataFrame:
+    """Rows (or the sum of `weight`) per sliding window and key, in pane form.
+
+    Every row falls in `size / slide` windows; windows without rows are not emitted.
+    `size` must be a whole multiple of `slide`.
+
+    With `high_water` (a timestamp column: the largest event time seen before the row
+    arrived), the row counts only in its windows whose end is after `high_water - delay`:
+    the event-time watermark rule of a stream, applied per row. Windows already closed when
+    the row arrives do not count it; its later windows do. A null high-water mark drops
+    nothing.
+    """
+    width, step = _check(size, slide)
+    panes = _panes(df, ts, keys, width, step, weight, high_water, delay)
+    counts = _expand(_runs(panes, keys, count_col), keys, count_col)
+    return _bounds(counts, width, step, [*keys, count_col])
