@@ -136,3 +136,75 @@ def test_hot_pages_stream_emits_closed_windows_once(spark, sf_small, tmp_path):
     g, w = rows(got, order), rows(want, order)
     assert len(g) == len(w) > 0
     assert g.equals(w)
+
+
+def test_rolling_word_count_stream_resumes(spark, sf_small, tmp_path):
+    use_rocksdb_state(spark)
+    source = f"{sf_small}/text_lines.parquet"
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
+    schema = spark.read.parquet(source).schema
+    land_in_parts(source, landing, 3, 0, 1)
+
+    def run():
+        lines = stream_folder(spark, landing, schema, max_files=1).select("seq", "line")
+        run_until_done(start_to_parquet(jobs.rolling_word_counts(lines), out, ckpt))
+
+    run()
+    land_in_parts(source, landing, 3, 1, 3)
+    run()
+    got = rows(spark.read.parquet(out), ["seq", "pos"])
+    from tidepool.plans import words
+    want = rows(words.rolling_word_count(spark, sf_small), ["seq", "pos"])
+    assert len(got) == len(want) > 0
+    assert got.equals(want)
+
+
+def test_message_tail_resumes_without_repeats(spark, sf_small, tmp_path):
+    source = f"{sf_small}/click_messages.parquet"
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
+    table = pq.read_table(source)
+    os.makedirs(landing)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "a.parquet"))
+    schema = spark.read.parquet(source).schema
+
+    def run():
+        run_until_done(jobs.tail_messages(stream_folder(spark, landing, schema), out, ckpt))
+
+    run()
+    pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
+    run()
+    got = spark.read.text(out)
+    assert got.count() == table.num_rows
+    keys = got.select(F.split("value", "\t").getItem(0).alias("p"),
+                      F.split("value", "\t").getItem(1).alias("o")).distinct().count()
+    assert keys == table.num_rows
+
+
+def test_watermarked_page_views_stream_emits_closed_windows(spark, sf_small, tmp_path):
+    events = access_log.ingest_access_log(spark, sf_small).select("event_time", "url")
+    landing = str(tmp_path / "in")
+    events.write.parquet(landing)
+    out, ckpt = str(tmp_path / "o"), str(tmp_path / "c")
+    run_until_done(jobs.page_views_watermarked(stream_folder(spark, landing, events.schema), out, ckpt))
+    mark = events.agg(F.max("event_time")).first()[0]
+    want = access_log.tumbling_page_views(spark, sf_small).where(
+        F.col("window_end") <= F.lit(mark) - F.expr("INTERVAL 10 SECONDS"))
+    order = ["window_start", "url"]
+    g, w = rows(spark.read.parquet(out), order), rows(want, order)
+    assert len(g) == len(w) > 0
+    assert g.equals(w)
+
+
+def test_pair_monitor_text_sink(spark, sf_small, tmp_path):
+    use_rocksdb_state(spark)
+    source = f"{sf_small}/pair_lines.parquet"
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
+    land_in_parts(source, landing, 2, 0, 2)
+    lines = stream_folder(spark, landing, spark.read.parquet(source).schema, max_files=1)
+    pairs = keyed.parse_pairs(lines).where("accepted").select("seq", "key", "value")
+    run_until_done(jobs.pair_monitor_to_text(pairs, out, ckpt))
+    got = sorted(r.value for r in spark.read.text(out).collect())
+    want = sorted(f"{r.key},{r.block},{r.last_seq},{r.peak}"
+                  for r in keyed.pair_average_peak(spark, sf_small).collect())
+    assert got == want and got

@@ -9,6 +9,10 @@
   so join state is dropped once no later row can match.
 * `hot_pages_watermarked`: windowed page counts with a 10-second watermark in append mode,
   each window ranked once, in the micro-batch where it closes.
+* `page_views_watermarked`: one-minute page counts, each window emitted once (append).
+* `rolling_word_counts`: running count of each space token, one row per occurrence.
+* `tail_messages`: every record of a topic as text lines in a text folder, resumable.
+* `pair_monitor_to_text`: the pair monitor's peaks as text lines.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.ranking import top_n
-from tidepool.plans import access_log, keyed, messages
+from tidepool.functions.messages import utf8_text
+from tidepool.plans import access_log, keyed, messages, words
 from tidepool.session import scratch_path, use_utc
 from tidepool.streaming import keyed_state
 from tidepool.streaming.runner import (
@@ -176,3 +181,61 @@ def hot_pages_watermarked(
         processingTime="5 seconds"
     )
     return writer.start()
+
+
+def _start(writer, available_now: bool) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="5 seconds"
+    )
+    return writer.start()
+
+
+def page_views_watermarked(
+    events: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+    size: str = "1 minute", delay: str = "10 seconds",
+) -> StreamingQuery:
+    """Start one-minute url counts over parsed events; each closed window is written once."""
+    counts = (
+        events.withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", size), "url")
+        .agg(F.count(F.lit(1)).alias("views"))
+        .select(F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"), "url", "views")
+    )
+    writer = counts.writeStream.format("parquet").outputMode("append").option(
+        "path", path).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
+def rolling_word_counts(lines: DataFrame) -> DataFrame:
+    """Stream of (seq, pos, word, count) from a stream of (seq, line) rows."""
+    return keyed_state.running_counts(words.tokens(lines, "space"), "word")
+
+
+def tail_messages(
+    records: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write every record as one text line `partition<TAB>offset<TAB>timestamp<TAB>text`.
+
+    Nothing is parsed or filtered. The source position is in the checkpoint, so a
+    restarted tail continues after the last committed record.
+    """
+    line = F.concat_ws(
+        "\t", F.col("partition").cast("string"), F.col("offset").cast("string"),
+        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSS"),
+        F.coalesce(utf8_text(F.col("value")), F.lit("")),
+    )
+    writer = records.select(line.alias("value")).writeStream.format("text").option(
+        "path", path).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
+def pair_monitor_to_text(
+    pairs: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Run the pair monitor and write each peak as a text line `key,block,last_seq,peak`."""
+    peaks = keyed_state.pair_monitor(pairs)
+    line = F.concat_ws(",", *[F.col(c).cast("string") for c in ("key", "block", "last_seq", "peak")])
+    writer = peaks.select(line.alias("value")).writeStream.format("text").option(
+        "path", path).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)

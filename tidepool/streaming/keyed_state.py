@@ -21,13 +21,16 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 INT64_MAX = 2**63 - 1
 
 
 def _batch(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+    pdf = pd.concat(list(rows), ignore_index=True)
+    order = ["seq", "pos"] if "pos" in pdf.columns else ["seq"]
+    return pdf.sort_values(order, kind="stable")
 
 
 def _checked(total: int) -> int:
@@ -37,8 +40,9 @@ def _checked(total: int) -> int:
 
 
 class RunningTotal(StatefulProcessor):
-    def __init__(self, ttl_seconds: float | None = None):
+    def __init__(self, ttl_seconds: float | None = None, passthrough: tuple[str, ...] = ()):
         self.ttl_us = None if ttl_seconds is None else int(ttl_seconds * 1_000_000)
+        self.passthrough = passthrough
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("running", "total long, last_ts_us long")
@@ -60,7 +64,10 @@ class RunningTotal(StatefulProcessor):
             total = _checked(total + int(value))
             out.append(total)
         self.state.update((total, last))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "key": key[0], "total": out})
+        result = {"seq": pdf["seq"].to_numpy()}
+        result.update({c: pdf[c].to_numpy() for c in self.passthrough})
+        result.update({"key": key[0], "total": out})
+        yield pd.DataFrame(result)
 
     def close(self) -> None:
         pass
@@ -149,6 +156,18 @@ def running_totals(rows: DataFrame, ttl_seconds: float | None = None) -> DataFra
     )
 
 
+def running_counts(occurrences: DataFrame, key: str) -> DataFrame:
+    """Stream of (seq, pos, <key>, count): occurrences of each key so far, per occurrence."""
+    rows = occurrences.select("seq", "pos", F.col(key).alias("_k"), F.lit(1).cast("long").alias("value"))
+    counted = rows.groupBy("_k").transformWithStateInPandas(
+        statefulProcessor=RunningTotal(passthrough=("pos",)),
+        outputStructType="seq long, pos int, key string, total long",
+        outputMode="Append",
+        timeMode="None",
+    )
+    return counted.select("seq", "pos", F.col("key").alias(key), F.col("total").alias("count"))
+
+
 def count_blocks(rows: DataFrame, n: int) -> DataFrame:
     """Stream of complete blocks of n rows per key: key, block, last_seq, total, peak."""
     return rows.groupBy("key").transformWithStateInPandas(
