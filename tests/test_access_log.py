@@ -16,6 +16,7 @@ CASES = [
     ("daily_trending_pages", job.DAILY_TRENDING_PAGES_SQL),
     ("hot_pages_stream", job.HOT_PAGES_STREAM_SQL),
     ("watermarked_page_views", job.WATERMARKED_PAGE_VIEWS_SQL),
+    ("hourly_status_counts", job.HOURLY_STATUS_COUNTS_SQL),
 ]
 
 

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 20
 
+# The whole-table scan has one prefix step over all chunks, so its chunks are smaller:
+# 2^16 rows per task, and even 10^12 rows give only ~1.5e7 chunk rows in the prefix step.
+GLOBAL_CHUNK_WIDTH = 1 << 16
+
 
 def _chunked(df: DataFrame, chunk_on: str, width: int) -> DataFrame:
     return df.withColumn("_chunk", F.floor(F.col(chunk_on) / F.lit(width)).cast("long"))
@@ -131,7 +135,7 @@ def previous_value(
 
 
 def global_running_max(
-    df: DataFrame, order: str, value: str, out: str, chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    df: DataFrame, order: str, value: str, out: str, chunk_width: int = GLOBAL_CHUNK_WIDTH,
     exclusive: bool = True,
 ) -> DataFrame:
     """Add `out` = largest `value` over all rows before this one in `order` (whole table).

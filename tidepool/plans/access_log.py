@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.parse import field, log_time_utc, log_time_zoned, split_all
+from tidepool.functions.parse import field, log_time_utc, log_time_zoned, split_all, strict_long
 from tidepool.operators.ranking import ranking_report, top_n
-from tidepool.operators.scan import DEFAULT_CHUNK_WIDTH, global_running_max
+from tidepool.operators.scan import GLOBAL_CHUNK_WIDTH, global_running_max
 from tidepool.operators.sketches import distinct_counts, heavy_hitters
 from tidepool.operators.windows import sliding_counts, tumbling, tumbling_counts
 from tidepool.session import use_utc
@@ -155,12 +155,35 @@ def approx_distinct_visitors(spark: SparkSession, folder: str) -> DataFrame:
                            exact_below=None)
 
 
-def with_high_water(events: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+STATUS_TEXT = r"^[1-5][0-9]{2}$"
+
+
+def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per UTC hour and response status, for lines that carry a status.
+
+    Status is field 7 when it is a three-digit code (1xx to 5xx); bytes is field 8 when it
+    is an integer. Lines without a status are not counted.
+    """
+    lines = _lines(spark, folder)
+    fields = split_all(F.col("line"), " ")
+    parsed = parse_lines(lines).select(
+        "accepted", "event_time", field(fields, 7).alias("status_text"),
+        strict_long(field(fields, 8)).alias("bytes"),
+    ).where(F.col("accepted") & F.col("status_text").rlike(STATUS_TEXT))
+    hourly = tumbling(parsed.withColumn("status", F.col("status_text").cast("int")),
+                      "event_time", "1 hour")
+    return hourly.groupBy("window_start", "window_end", "status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
+    )
+
+
+def with_high_water(events: DataFrame, chunk_width: int = GLOBAL_CHUNK_WIDTH) -> DataFrame:
     """Add `high_water`: the largest event_time of earlier rows in seq (arrival) order."""
     return global_running_max(events, "seq", "event_time", "high_water", chunk_width)
 
 
-def hot_pages_replay(events: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def hot_pages_replay(events: DataFrame, chunk_width: int = GLOBAL_CHUNK_WIDTH) -> DataFrame:
     """Hot pages as a 10-second-watermark stream computes them, replayed in seq order.
 
     A row is dropped from each window that had already closed when it arrived (window end
@@ -177,7 +200,7 @@ def hot_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
     return hot_pages_replay(_events(spark, folder))
 
 
-def watermarked_counts(events: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def watermarked_counts(events: DataFrame, chunk_width: int = GLOBAL_CHUNK_WIDTH) -> DataFrame:
     """One-minute url counts, dropping rows whose window closed before they arrived."""
     return sliding_counts(
         with_high_water(events, chunk_width), "event_time", ["url"], "1 minute", "1 minute",
@@ -299,3 +322,14 @@ HOT_PAGES_STREAM_SQL = (
 WATERMARKED_PAGE_VIEWS_SQL = (
     PARSED_LOG_SQL + _LATE_SQL + _late_windows_sql(60_000_000, 1) + "SELECT * FROM windows"
 )
+
+HOURLY_STATUS_COUNTS_SQL = PARSED_LOG_SQL + r"""
+SELECT make_timestamp((epoch_us(wall) // 3600000000) * 3600000000) AS window_start,
+       make_timestamp((epoch_us(wall) // 3600000000 + 1) * 3600000000) AS window_end,
+       CAST(p[8] AS INTEGER) AS status, count(*) AS requests,
+       coalesce(sum(CASE WHEN regexp_full_match(p[9], '[ \t]*-?[0-9]+[ \t]*')
+                         THEN TRY_CAST(trim(p[9], ' ' || chr(9)) AS BIGINT) END), 0) AS bytes
+FROM parsed
+WHERE wall IS NOT NULL AND len(p) >= 8 AND regexp_full_match(p[8], '[1-5][0-9]{2}')
+GROUP BY ALL
+"""

@@ -243,6 +243,62 @@ def merchandise_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity_counts(clicks(spark, folder), orders(spark, folder), "1 hour")
 
 
+def latest_click_before(
+    click_rows: DataFrame, order_rows: DataFrame, chunk: str = "1 hour"
+) -> DataFrame:
+    """Each order with `last_click`: the latest click time of its merchandise at or before
+    the order's time (an as-of join), null when there is none.
+
+    Clicks and orders are unioned and a running maximum of click time is taken per id in
+    time order, clicks before orders at equal times. The scan is chunked by time, so a
+    merchandise with a tenth of all clicks is scanned by many tasks, and no click-order
+    pairs are ever formed.
+    """
+    from tidepool.operators.scan import running_aggregate
+
+    events = click_rows.select(
+        "merchandise_id", F.unix_micros("timestamp").alias("_t"), F.lit(0).alias("_kind"),
+        F.col("timestamp").alias("_click"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"),
+    ).unionByName(order_rows.select(
+        "merchandise_id", F.unix_micros("timestamp").alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("timestamp").alias("_click"), "partition", "offset", "timestamp",
+    )).where(F.col("merchandise_id").isNotNull())
+    scanned = running_aggregate(
+        events, ["merchandise_id"], ["_t", "_kind", "partition", "offset"],
+        F.unix_micros("_click"), "_last", how="max", chunk_width=micros(chunk),
+    )
+    return scanned.where(F.col("_kind") == 1).select(
+        "merchandise_id", "partition", "offset", "timestamp",
+        F.timestamp_micros("_last").alias("last_click"),
+    )
+
+
+def click_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and merchandise: clicks, orders (each order id once), and orders placed
+    within 10 minutes after a click of the same merchandise."""
+    click_rows = clicks(spark, folder).where(F.col("merchandise_id").isNotNull())
+    first = order_dedup(spark, folder).where(F.col("merchandise_id").isNotNull())
+    matched = latest_click_before(click_rows, first)
+    converted = (
+        F.col("last_click").isNotNull()
+        & (F.unix_micros("timestamp") - F.unix_micros("last_click") <= micros("10 minutes"))
+    )
+    per_day_orders = matched.groupBy(F.to_date("timestamp").alias("day"), "merchandise_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(converted, F.lit(1))).alias("converted_orders"),
+    )
+    per_day_clicks = click_rows.groupBy(F.to_date("timestamp").alias("day"), "merchandise_id").agg(
+        F.count(F.lit(1)).alias("clicks")
+    )
+    return per_day_clicks.join(per_day_orders, ["day", "merchandise_id"], "full_outer").select(
+        "day", "merchandise_id",
+        F.coalesce("clicks", F.lit(0)).alias("clicks"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("converted_orders", F.lit(0)).alias("converted_orders"),
+    )
+
+
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
@@ -371,3 +427,24 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, merchandise_id,
             FILTER (WHERE regexp_full_match(trim(price, ' ' || chr(9)), '[+-]?[0-9]+(\.[0-9]+)?')),
             0) AS DECIMAL(22,4)) AS price_total
 FROM dedup WHERE merchandise_id IS NOT NULL GROUP BY ALL"""
+CLICK_ORDER_CONVERSION_SQL = MESSAGES_SQL + """
+, o AS (SELECT * FROM dedup WHERE merchandise_id IS NOT NULL),
+c AS (SELECT * FROM clicks WHERE merchandise_id IS NOT NULL),
+m AS (
+  SELECT o.order_id, o.merchandise_id, o."timestamp",
+         (SELECT max(c."timestamp") FROM c WHERE c.merchandise_id = o.merchandise_id
+            AND c."timestamp" <= o."timestamp") AS last_click
+  FROM o
+), od AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, merchandise_id, count(*) AS orders,
+         count(*) FILTER (WHERE last_click IS NOT NULL
+                          AND "timestamp" - last_click <= INTERVAL 10 MINUTE) AS converted_orders
+  FROM m GROUP BY ALL
+), cd AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, merchandise_id, count(*) AS clicks
+  FROM c GROUP BY ALL
+)
+SELECT coalesce(cd.day, od.day) AS day, coalesce(cd.merchandise_id, od.merchandise_id)
+       AS merchandise_id, coalesce(clicks, 0) AS clicks, coalesce(orders, 0) AS orders,
+       coalesce(converted_orders, 0) AS converted_orders
+FROM cd FULL OUTER JOIN od ON cd.day = od.day AND cd.merchandise_id = od.merchandise_id"""
