@@ -32,3 +32,18 @@ def test_call_load_into_database_is_replay_safe(spark, sf_small):
     detail = read_table(spark, url, "stationlog")
     assert detail.count() == first[0]
     assert detail.select("id").distinct().count() == first[0]
+
+
+def test_text_folder_lines(spark, tmp_path):
+    from tidepool.plans import access_log
+    from tidepool.sources.tables import read_text_lines
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "a.log").write_text(
+        "93.114.45.13 - - 17/05/2015:10:05:04 +0000 GET /reset.css\n\nbroken line\n")
+    lines = read_text_lines(spark, str(folder))
+    assert lines.count() == 3
+    assert {r.file_name.rsplit("/", 1)[-1] for r in lines.collect()} == {"a.log"}
+    parsed = access_log.parse_lines(lines.withColumn("seq", lines["line"].isNull().cast("long")))
+    assert parsed.where("accepted").count() == 1

@@ -136,7 +136,7 @@ def row_id(*cols: Column) -> Column:
     return F.sha2(F.concat_ws("\u0001", *[c.cast("string") for c in cols]), 256)
 
 
-def detail_rows(calls: DataFrame, lines: DataFrame | None = None, load_time: Column | None = None):
+def detail_rows(calls: DataFrame, load_time: Column | None = None) -> DataFrame:
     """Detail rows: id, seq, the six fields and sj (load time, fixed per query)."""
     sj = load_time if load_time is not None else F.current_timestamp()
     return calls.select(
