@@ -107,6 +107,7 @@ def log_lines(spark, lines):
 
 
 def test_access_log_parse_and_rejects(spark):
+    # Malformed log lines made up for the test: empty, blanks, impossible dates, tabs.
     odd = LOG + ["", "   ", "1.2.3.4 - - 32/05/2015:10:05:04 +0000 GET /x",
                  "1.2.3.4 - - 17/13/2015:10:05:04 +0000 GET /x",
                  "1.2.3.4 - - 7/05/2015:10:05:04 +0000 GET /x",
@@ -167,6 +168,7 @@ def test_late_rows_drop_only_from_closed_windows(spark):
 
 
 def test_tokenizers_on_odd_lines(spark):
+    # Text lines made up for the test.
     lines = spark.createDataFrame(
         [(0, " a  b  "), (1, ""), (2, "   "), (3, "café über_x"), (4, "A\tb"), (5, "Ünïcode İ")],
         "seq long, line string")
@@ -185,6 +187,7 @@ def test_tokenizers_on_odd_lines(spark):
 
 
 def test_call_lines_parse(spark):
+    # Call-record lines made up for the test, including broken numbers and fields.
     lines = [
         "sid,call_in,call_out,call_type,call_time,duration",
         "s1,1001,2001,success,1700000000000,30",
@@ -216,6 +219,7 @@ def test_call_detail_merge_is_idempotent(spark):
 
 
 def test_json_values_bind_exactly():
+    # Message values made up for the test; the last loop holds deliberately broken JSON.
     names = ["merchandiseId", "price"]
     assert decode_object(b'{"merchandiseId":"a","price":12.50}', names) == (True, "a", "12.50")
     assert decode_object(b' {"price":"9"}\n', names) == (True, None, "9")
