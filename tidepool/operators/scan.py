@@ -6,12 +6,14 @@ each key's rows into chunks of the order column (`chunk_width` consecutive seq v
 work in two phases:
 
 1. per (key, chunk) a partial aggregate (one row per chunk, combined before the shuffle);
-   a window over those chunk rows per key gives each chunk the total of all earlier chunks;
-2. per (key, chunk) the ordinary running window, plus the chunk's offset.
-
-Phase 2 is partitioned by (key, chunk), which also satisfies the join with the offsets, so
-the join and the window share one exchange. A hot key's work is spread over
-`rows / chunk_width` tasks; its phase-1 window holds only one row per chunk.
+   a window over those chunk rows per key gives each chunk the aggregate of all earlier
+   chunks -- its offset;
+2. each chunk's offset is added as one extra row sorting before the chunk's rows, and the
+   ordinary running window runs per (key, chunk) over the offset row and the rows.
+
+The offset rows are unioned in rather than joined, so phase 2 needs a single exchange of
+the rows (by key and chunk) and null keys need no special handling. A hot key's work is
+spread over `rows / chunk_width` tasks; its phase-1 window holds one row per chunk.
 """
 
 from __future__ import annotations
@@ -32,16 +34,19 @@ def _chunked(df: DataFrame, chunk_on: str, width: int) -> DataFrame:
     return df.withColumn("_chunk", F.floor(F.col(chunk_on) / F.lit(width)).cast("long"))
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on keys and `_chunk`, null-safe on the keys, keeping the left's key columns."""
-    renamed = right.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys],
-        *[c for c in right.columns if c not in keys],
-    )
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    cond.append(left["_chunk"] == renamed["_chunk"])
-    joined = left.join(renamed, cond, "inner")
-    return joined.drop(renamed["_chunk"]).drop(*[f"_r_{k}" for k in keys])
+def _with_offsets(chunked: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Rows tagged `_off = 0`, plus one `_off = 1` row per chunk that has an offset."""
+    rows = chunked.withColumn("_off", F.lit(0))
+    extra = offsets.where(F.col("_offset").isNotNull()).withColumn("_off", F.lit(1))
+    return rows.unionByName(extra, allowMissingColumns=True)
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys, "_chunk").orderBy(F.col("_off").desc(), *order)
+
+
+def _prior_chunks(keys: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_aggregate(
@@ -55,27 +60,31 @@ def running_aggregate(
 ) -> DataFrame:
     """Add `out` = running `how` ('sum', 'count' or 'max') of `value` per key in `order`.
 
-    `order[0]` must be numeric; it defines the chunks. Rows tie-broken by the rest of
+    `order[0]` must be numeric; it defines the chunks. Rows are tie-broken by the rest of
     `order`. The running value includes the current row.
     """
-    agg = {"sum": F.sum, "count": F.count, "max": F.max}[how]
-    combine = {"sum": F.sum, "count": F.sum, "max": F.max}[how]
+    part = {"sum": F.sum, "count": F.count, "max": F.max}[how]
+    fold = {"sum": F.sum, "count": F.sum, "max": F.max}[how]
     chunked = _chunked(df.withColumn("_v", value), order[0], chunk_width)
-    per_chunk = chunked.groupBy(*keys, "_chunk").agg(agg("_v").alias("_part"))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
+    per_chunk = chunked.groupBy(*keys, "_chunk").agg(part("_v").alias("_part"))
+    offsets = per_chunk.select(
+        *keys, "_chunk", fold("_part").over(_prior_chunks(keys)).alias("_offset")
+    )
+    # Rows contribute their value (1 for a count); an offset row contributes its offset.
+    step = F.lit(1) if how == "count" else F.col("_v")
+    both = _with_offsets(chunked, offsets).withColumn(
+        "_x", F.when(F.col("_off") == 1, F.col("_offset")).otherwise(
+            F.when(F.col("_v").isNotNull(), step)
+        )
+    )
+    running = fold("_x").over(
+        _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    offsets = per_chunk.select(*keys, "_chunk", combine("_part").over(before).alias("_offset"))
-    joined = _join_on(chunked, offsets, keys)
-    running = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    return (
+        both.withColumn(out, running.cast("long"))
+        .where(F.col("_off") == 0)
+        .drop("_v", "_x", "_offset", "_chunk", "_off", "_part")
     )
-    inside = agg("_v").over(running)
-    if how == "max":
-        total = F.greatest(inside, F.col("_offset"))
-    else:
-        total = inside + F.coalesce(F.col("_offset"), F.lit(0))
-    return joined.withColumn(out, total.cast("long")).drop("_v", "_offset", "_chunk")
 
 
 def running_text(
@@ -95,22 +104,24 @@ def running_text(
             separator,
         ).alias("_part")
     )
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    prior = F.collect_list("_part").over(_prior_chunks(keys))
     offsets = per_chunk.select(
-        *keys, "_chunk", F.array_join(F.collect_list("_part").over(before), separator)
-        .alias("_offset"),
+        *keys, "_chunk",
+        F.when(F.size(prior) > 0, F.array_join(prior, separator)).alias("_offset"),
+    )
+    both = _with_offsets(chunked, offsets).withColumn(
+        "_x", F.when(F.col("_off") == 1, F.col("_offset")).otherwise(F.col("_v"))
     )
-    joined = _join_on(chunked, offsets, keys)
-    running = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    running = F.array_join(
+        F.collect_list("_x").over(
+            _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+        separator,
     )
-    inside = F.array_join(F.collect_list("_v").over(running), separator)
-    text = F.when(F.col("_offset") == "", inside).otherwise(
-        F.concat(F.col("_offset"), F.lit(separator), inside)
+    return (
+        both.withColumn(out, running).where(F.col("_off") == 0)
+        .drop("_v", "_x", "_offset", "_chunk", "_off", "_part")
     )
-    return joined.withColumn(out, text).drop("_v", "_offset", "_chunk")
 
 
 def previous_value(
@@ -126,12 +137,18 @@ def previous_value(
     last_of_chunk = chunked.groupBy(*keys, "_chunk").agg(
         F.max_by(F.col(value), F.struct(*order)).alias("_last")
     )
-    prior = Window.partitionBy(*keys).orderBy("_chunk")
-    offsets = last_of_chunk.select(*keys, "_chunk", F.lag("_last").over(prior).alias("_offset"))
-    joined = _join_on(chunked, offsets, keys)
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    prev = F.coalesce(F.lag(value).over(inside), F.col("_offset"))
-    return joined.withColumn(out, prev).drop("_offset", "_chunk")
+    offsets = last_of_chunk.select(
+        *keys, "_chunk",
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_offset"),
+    )
+    both = _with_offsets(chunked, offsets).withColumn(
+        "_x", F.when(F.col("_off") == 1, F.col("_offset")).otherwise(F.col(value))
+    )
+    return (
+        both.withColumn(out, F.lag("_x").over(_window(keys, order)))
+        .where(F.col("_off") == 0)
+        .drop("_x", "_offset", "_chunk", "_off", "_last")
+    )
 
 
 def global_running_max(
@@ -145,19 +162,20 @@ def global_running_max(
     one row per chunk, its prefix maximum is a small window, and the per-row scan runs per
     chunk in parallel. With `exclusive` the row itself is not included.
     """
-    keyed = df.withColumn("_all", F.lit(0))
-    chunked = _chunked(keyed, order, chunk_width)
-    per_chunk = chunked.groupBy("_all", "_chunk").agg(F.max(value).alias("_part"))
-    before = Window.partitionBy("_all").orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_chunk.select("_all", "_chunk", F.max("_part").over(before).alias("_offset"))
-    joined = _join_on(chunked, offsets, ["_all"])
-    upto = -1 if exclusive else Window.currentRow
-    running = Window.partitionBy("_all", "_chunk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, upto
+    chunked = _chunked(df, order, chunk_width)
+    per_chunk = chunked.groupBy("_chunk").agg(F.max(value).alias("_part"))
+    offsets = per_chunk.select(
+        "_chunk",
+        F.max("_part").over(
+            Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_offset"),
     )
-    inside = F.max(value).over(running)
-    return joined.withColumn(out, F.greatest(inside, F.col("_offset"))).drop(
-        "_all", "_offset", "_chunk"
+    both = _with_offsets(chunked, offsets).withColumn(
+        "_x", F.when(F.col("_off") == 1, F.col("_offset")).otherwise(F.col(value))
+    )
+    upto = -1 if exclusive else Window.currentRow
+    running = F.max("_x").over(_window([], [order]).rowsBetween(Window.unboundedPreceding, upto))
+    return (
+        both.withColumn(out, running).where(F.col("_off") == 0)
+        .drop("_x", "_offset", "_chunk", "_off", "_part")
     )
