@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.plans import access_log, keyed, messages
+from tidepool.plans import access_log, calls, keyed, messages
 from tidepool.streaming import jobs, keyed_state
 from tidepool.streaming.runner import run_until_done, start_to_parquet, stream_folder, use_rocksdb_state
 
@@ -108,10 +108,11 @@ def test_pair_monitor_peaks_and_state_lookup(spark, sf_small, tmp_path):
 @pytest.mark.parametrize("stream_job,batch_job,order", [
     (jobs.resume_running_sum, keyed.running_reduce, ["seq"]),
     (jobs.block_average_stream, keyed.block_average, ["key", "block"]),
+    (jobs.station_running_duration_stream, calls.station_running_duration, ["seq"]),
     (jobs.access_log_landing_stream, access_log.ingest_access_log, ["seq"]),
     (jobs.click_order_match_stream, messages.click_order_match,
      ["click_partition", "click_offset", "order_partition", "order_offset"]),
-], ids=["running_sum", "block_average", "landing", "click_order"])
+], ids=["running_sum", "block_average", "station_running", "landing", "click_order"])
 def test_stream_jobs_equal_batch_jobs(spark, sf_small, stream_job, batch_job, order):
     got = rows(stream_job(spark, sf_small), order)
     want = rows(batch_job(spark, sf_small), order)

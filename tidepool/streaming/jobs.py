@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.ranking import top_n
 from tidepool.functions.messages import utf8_text
-from tidepool.plans import access_log, keyed, messages, words
+from tidepool.plans import access_log, calls, keyed, messages, words
 from tidepool.session import scratch_path, use_utc
 from tidepool.streaming import keyed_state
 from tidepool.streaming.runner import (
@@ -80,6 +80,18 @@ def resume_running_sum(spark: SparkSession, folder: str) -> DataFrame:
     return run_to_table(spark, out, "running-sum")
 
 
+def station_running_duration_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running successful-call duration per station, as a stream over the call log."""
+    use_rocksdb_state(spark)
+    lines = stream_table(spark, folder, calls.TABLE).select("seq", "file_name", "line")
+    success = calls.successful(calls.accepted_calls(lines)).select(
+        "seq", "sid", F.col("duration").alias("value")
+    )
+    totals = keyed_state.running_totals(success, key="sid", passthrough=("value",))
+    out = totals.select("seq", "sid", F.col("value").alias("duration"), "total")
+    return run_to_table(spark, out, "station-running")
+
+
 def block_average_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Averages of complete blocks of three per key, emitted as each third row arrives."""
     blocks = keyed_state.count_blocks(keyed_rows(spark, folder).select("seq", "key", "value"), 3)

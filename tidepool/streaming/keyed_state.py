@@ -146,14 +146,24 @@ def _truncated_half(total: int) -> int:
     return q if total >= 0 else -q
 
 
-def running_totals(rows: DataFrame, ttl_seconds: float | None = None) -> DataFrame:
-    """Stream of (seq, key, total): the running sum per key after every row."""
-    return rows.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=RunningTotal(ttl_seconds),
-        outputStructType="seq long, key long, total long",
+def running_totals(
+    rows: DataFrame, ttl_seconds: float | None = None, key: str = "key",
+    passthrough: tuple[str, ...] = (),
+) -> DataFrame:
+    """Stream of (seq, passthrough..., <key>, total): the running sum per key after every
+    row; `passthrough` columns of the input row are carried along."""
+    key_type = rows.schema[key].dataType.simpleString()
+    keyed = rows.withColumnRenamed(key, "key") if key != "key" else rows
+    carried = "".join(
+        f"{c} {rows.schema[c].dataType.simpleString()}, " for c in passthrough
+    )
+    totals = keyed.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=RunningTotal(ttl_seconds, passthrough),
+        outputStructType=f"seq long, {carried}key {key_type}, total long",
         outputMode="Append",
         timeMode="None",
     )
+    return totals.withColumnRenamed("key", key) if key != "key" else totals
 
 
 def running_counts(occurrences: DataFrame, key: str) -> DataFrame:
