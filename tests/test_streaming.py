@@ -209,3 +209,51 @@ def test_pair_monitor_text_sink(spark, sf_small, tmp_path):
     want = sorted(f"{r.key},{r.block},{r.last_seq},{r.peak}"
                   for r in keyed.pair_average_peak(spark, sf_small).collect())
     assert got == want and got
+
+
+def test_batch_merges_give_the_same_table_as_one_pass(spark, sf_small, tmp_path):
+    from tidepool.plans import calls as call_jobs
+    from tidepool.streaming.merge import read_latest, start_versioned_merge
+
+    source = f"{sf_small}/call_log_lines.parquet"
+    landing, table, ckpt = (str(tmp_path / n) for n in ("in", "t", "c"))
+    land_in_parts(source, landing, 4, 0, 4)
+    schema = spark.read.parquet(source).schema
+    stream = stream_folder(spark, landing, schema, max_files=1)
+    calls_stream = call_jobs.accepted_calls(stream.select("seq", "file_name", "line"))
+    run_until_done(start_versioned_merge(calls_stream, table, ckpt, call_jobs.merge_call_details))
+    got = rows(read_latest(spark, table), ["sid", "call_in", "call_out", "call_time"])
+    want = rows(call_jobs.call_detail_upsert(spark, sf_small), ["sid", "call_in", "call_out", "call_time"])
+    assert len(got) == len(want) > 0
+    assert got[list(want.columns)].equals(want)
+    again = call_jobs.merge_call_details(read_latest(spark, table),
+                                         call_jobs.ingest_call_records(spark, sf_small))
+    assert again.count() == len(want)
+
+
+def test_order_dedup_merge_is_idempotent(spark, sf_small):
+    orders = messages.orders(spark, sf_small)
+    once = messages.merge_first_deliveries(None, orders)
+    twice = messages.merge_first_deliveries(once, orders)
+    order = ["order_id"]
+    assert rows(once, order).equals(rows(twice, order))
+    assert rows(once, order).equals(rows(messages.order_dedup(spark, sf_small), order))
+
+
+def test_batch_job_runners_write_results(spark, tmp_path):
+    from tidepool.plans import access_log as logs, words
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made-up log lines for the test: two good lines and one broken line.
+    (folder / "a.log").write_text(
+        "1.1.1.1 - - 17/05/2015:10:05:04 +0000 GET /a\n"
+        "1.1.1.2 - - 17/05/2015:10:05:09 +0000 GET /b\nnot a log line\n")
+    out = tmp_path / "out"
+    logs.run_hot_pages(spark, str(folder), str(out / "rank"), str(out / "bad"), str(out / "report"))
+    assert spark.read.parquet(str(out / "bad")).count() == 1
+    assert spark.read.parquet(str(out / "rank")).count() > 0
+    assert spark.read.text(str(out / "report")).count() > 0
+    words.run_word_count(spark, str(folder), str(out / "words"))
+    counts = {r.word: r["count"] for r in spark.read.parquet(str(out / "words")).collect()}
+    assert counts["GET"] == 2 and counts["log"] == 1

@@ -21,7 +21,7 @@ from tidepool.operators.scan import GLOBAL_CHUNK_WIDTH, global_running_max
 from tidepool.operators.sketches import distinct_counts, heavy_hitters
 from tidepool.operators.windows import sliding_counts, tumbling, tumbling_counts
 from tidepool.session import use_utc
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, read_text_lines, write_result, write_text
 
 TABLE = "access_log_lines"
 PARSED_COLUMNS = ["seq", "ip", "user_id", "event_time", "method", "url"]
@@ -80,6 +80,33 @@ def ingest_access_log_zoned(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_events(_lines(spark, folder), honour_zone=True)
 
 
+def run_hot_pages(
+    spark: SparkSession, log_folder: str, result: str, quarantine: str,
+    report: str | None = None,
+) -> None:
+    """The hot-pages job over a folder of log files: quarantine the lines that do not
+    parse, write the ranking (and optionally the text report) to result folders.
+
+    The parsed lines are persisted so the quarantine and the ranking read the logs once;
+    a bad line never fails the job.
+    """
+    use_utc(spark)
+    parsed = parse_lines(read_text_lines(spark, log_folder)).persist()
+    try:
+        write_result(parsed.where(~F.col("accepted")).select("seq", "file_name", "line"),
+                     quarantine)
+        events = parsed.where("accepted").select(*PARSED_COLUMNS)
+        ranking = page_rankings(events, "5 minutes", "5 seconds").persist()
+        try:
+            write_result(ranking, result)
+            if report:
+                write_text(ranking_report(ranking), "report", report)
+        finally:
+            ranking.unpersist()
+    finally:
+        parsed.unpersist()
+
+
 def rank_windows(counts: DataFrame, n: int, ascending: bool = False) -> DataFrame:
     """Top n urls per window by views (or bottom n), ties by url in code-point order."""
     views = F.col("views").asc() if ascending else F.col("views").desc()

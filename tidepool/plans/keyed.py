@@ -23,7 +23,7 @@ from tidepool.operators.scan import (
     DEFAULT_CHUNK_WIDTH, previous_value, running_aggregate, running_text,
 )
 from tidepool.session import use_utc
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, write_result
 
 VALUES = "keyed_values"
 PAIR_LINES = "pair_lines"
@@ -64,6 +64,18 @@ def pair_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def split_pairs(lines: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Write accepted pairs and, separately, rejected lines with their seq and text."""
+    parsed = parse_pairs(lines).persist()
+    try:
+        write_result(parsed.where("accepted").select("seq", "ingest_ts", "key", "value"),
+                     accepted_path)
+        write_result(parsed.where(~F.col("accepted")).select("seq", "ingest_ts", "line"),
+                     quarantine_path)
+    finally:
+        parsed.unpersist()
+
+
 def grouped_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of values per key (64-bit; overflow is an error under ANSI mode)."""
     return keyed_values(spark, folder).groupBy("key").agg(F.sum("value").alias("total"))

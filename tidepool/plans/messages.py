@@ -101,6 +101,19 @@ def first_delivery(order_rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_deliveries(table: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of order rows into the deduplicated order table by order id.
+
+    The table's rows are first deliveries themselves, so merging is `first_delivery` over
+    both; merging the same batch twice, or a redelivered message, changes nothing.
+    """
+    cols = ["order_id", *RECORD, *[c for c in ORDER_COLUMNS if c != "order_id"]]
+    rows = batch.select(*cols)
+    if table is not None:
+        rows = table.select(*cols).unionByName(rows)
+    return first_delivery(rows)
+
+
 def order_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Orders without redeliveries: one row per order id, its first delivery."""
     return first_delivery(orders(spark, folder))

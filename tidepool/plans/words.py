@@ -15,7 +15,7 @@ from tidepool.operators.ranking import top_n
 from tidepool.operators.scan import DEFAULT_CHUNK_WIDTH, running_aggregate
 from tidepool.operators.windows import tumbling_counts
 from tidepool.session import use_utc
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, read_text_lines, write_result
 
 TABLE = "text_lines"
 
@@ -55,6 +55,12 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return counts(_lines(spark, folder), "words")
 
 
+def run_word_count(spark: SparkSession, text_folder: str, result: str, how: str = "words"):
+    """Count the tokens of a folder of text files and write the counts to `result`."""
+    lines = read_text_lines(spark, text_folder)
+    write_result(counts(lines, how), result)
+
+
 def word_count_lower(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-cased word token."""
     return counts(_lines(spark, folder), "lower")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,10 +25,26 @@ def read_table(
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text files as (file_name, line), one row per line.
+    """Read a folder of text files as (seq, file_name, line), one row per line.
 
     Used for logs that land as plain files. Files are split by Spark's text source, so a
-    large folder is read in parallel; `file_name` comes from the file metadata column.
+    large folder is read in parallel; `file_name` comes from the file metadata column and
+    `seq` is a unique id increasing in read order (files, then lines).
     """
     df = spark.read.text(path)
-    return df.select(df["_metadata.file_path"].alias("file_name"), df["value"].alias("line"))
+    return df.select(
+        F.monotonically_increasing_id().alias("seq"),
+        df["_metadata.file_path"].alias("file_name"),
+        df["value"].alias("line"),
+    )
+
+
+def write_result(df: DataFrame, path: str) -> None:
+    """Write a result table as Parquet, replacing an earlier run's output."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_text(df: DataFrame, column: str, path: str) -> None:
+    """Write one text column as text files, one line per row (multi-line values stay
+    whole, so a report block spans its lines)."""
+    df.select(df[column].alias("value")).write.mode("overwrite").text(path)
