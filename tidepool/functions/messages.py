@@ -31,9 +31,11 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"not JSON: {name}")
 
 
-_decoder = json.JSONDecoder(
-    parse_float=_NumberText, parse_int=_NumberText, parse_constant=_reject_constant
-)
+def json_decoder() -> json.JSONDecoder:
+    """A decoder keeping number text and rejecting NaN and Infinity."""
+    return json.JSONDecoder(
+        parse_float=_NumberText, parse_int=_NumberText, parse_constant=_reject_constant
+    )
 
 
 def _compact(value: object) -> str:
@@ -59,13 +61,16 @@ def _as_text(value: object) -> str | None:
     return _compact(value)
 
 
-def decode_object(raw: bytes | None, names: Sequence[str]) -> tuple:
+def decode_object(
+    raw: bytes | None, names: Sequence[str], decoder: json.JSONDecoder | None = None
+) -> tuple:
     """(ok, field values...) for one message value; ok is False for a reject."""
     empty = (False,) + (None,) * len(names)
     if raw is None:
         return empty
+    decoder = decoder or json_decoder()
     try:
-        obj = _decoder.decode(bytes(raw).decode("utf-8", errors="replace"))
+        obj = decoder.decode(bytes(raw).decode("utf-8", errors="replace"))
     except (ValueError, RecursionError):
         return empty
     if not isinstance(obj, dict):
@@ -83,7 +88,8 @@ def json_fields(value: Column, names: Sequence[str]) -> Column:
 
     @F.pandas_udf(schema)
     def decode(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_object(v, names) for v in values]
+        decoder = json_decoder()
+        rows = [decode_object(v, names, decoder) for v in values]
         return pd.DataFrame(rows, columns=["ok", *names])
 
     return decode(value)
