@@ -257,3 +257,19 @@ def test_batch_job_runners_write_results(spark, tmp_path):
     words.run_word_count(spark, str(folder), str(out / "words"))
     counts = {r.word: r["count"] for r in spark.read.parquet(str(out / "words")).collect()}
     assert counts["GET"] == 2 and counts["log"] == 1
+
+
+def test_windowed_word_count_stream_emits_closed_windows(spark, sf_small, tmp_path):
+    from tidepool.plans import words
+
+    source = f"{sf_small}/text_lines.parquet"
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "o", "c"))
+    land_in_parts(source, landing, 3, 0, 3)
+    lines = stream_folder(spark, landing, spark.read.parquet(source).schema, max_files=1)
+    run_until_done(jobs.windowed_word_counts(lines.select("ingest_ts", "line"), out, ckpt))
+    last = spark.read.parquet(source).agg(F.max("ingest_ts")).first()[0]
+    want = words.windowed_word_count(spark, sf_small).where(F.col("window_end") <= F.lit(last))
+    order = ["window_start", "word"]
+    g, w = rows(spark.read.parquet(out), order), rows(want, order)
+    assert len(g) == len(w) > 0
+    assert g.equals(w)

@@ -11,6 +11,7 @@
   each window ranked once, in the micro-batch where it closes.
 * `page_views_watermarked`: one-minute page counts, each window emitted once (append).
 * `rolling_word_counts`: running count of each space token, one row per occurrence.
+* `windowed_word_counts`: lower-cased word counts per 3-second window of arrival time.
 * `tail_messages`: every record of a topic as text lines in a text folder, resumable.
 * `pair_monitor_to_text`: the pair monitor's peaks as text lines.
 """
@@ -219,6 +220,28 @@ def page_views_watermarked(
     return _start(writer, available_now)
 
 
+def windowed_word_counts(
+    lines: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+    size: str = "3 seconds", delay: str = "0 seconds",
+) -> StreamingQuery:
+    """Start lower-cased word counts per tumbling window of arrival time (`ingest_ts`).
+
+    Arrival time only grows, so the watermark needs no delay; each window is written once,
+    in append mode, when a later arrival closes it.
+    """
+    occurrences = words.tokens(lines, "lower", keep=("ingest_ts",))
+    counts = (
+        occurrences.withWatermark("ingest_ts", delay)
+        .groupBy(F.window("ingest_ts", size), "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"), "word", "count")
+    )
+    writer = counts.writeStream.format("parquet").outputMode("append").option(
+        "path", path).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
 def rolling_word_counts(lines: DataFrame) -> DataFrame:
     """Stream of (seq, pos, word, count) from a stream of (seq, line) rows."""
     return keyed_state.running_counts(words.tokens(lines, "space"), "word")
