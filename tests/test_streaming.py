@@ -273,3 +273,10 @@ def test_windowed_word_count_stream_emits_closed_windows(spark, sf_small, tmp_pa
     g, w = rows(spark.read.parquet(out), order), rows(want, order)
     assert len(g) == len(w) > 0
     assert g.equals(w)
+
+
+def test_processing_time_join_pairs_rows_read_together(spark, sf_small):
+    got = jobs.click_order_match_stream(spark, sf_small, processing_time=True)
+    # All rows are read in one micro-batch, so ids match within one window of its clock.
+    assert got.select("window_start").distinct().count() == 1
+    assert got.count() > 0

@@ -130,12 +130,21 @@ def pair_state_lookup(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def click_order_match_stream(spark: SparkSession, folder: str, delay: str = "1 hour"):
-    """The 10-second window join of the click and order topics as one stream-stream join."""
+def click_order_match_stream(
+    spark: SparkSession, folder: str, delay: str = "1 hour", processing_time: bool = False
+):
+    """The 10-second window join of the click and order topics as one stream-stream join.
+
+    Rows are windowed by their record timestamp; with `processing_time` they are windowed
+    by the micro-batch's clock instead (`current_timestamp()` when the row is read), which
+    pairs what arrives together but cannot be reproduced by a rerun.
+    """
     use_utc(spark)
 
     def side(table: str, fields: dict[str, str]) -> DataFrame:
         records = stream_table(spark, folder, table)
+        if processing_time:
+            records = records.withColumn("timestamp", F.current_timestamp())
         decoded = messages.decode(records, fields).where("accepted")
         return decoded.withWatermark("timestamp", delay).withColumn(
             "window", F.window("timestamp", "10 seconds")
