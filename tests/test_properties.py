@@ -75,3 +75,38 @@ def test_sliding_counts_match_brute_force(spark, events, parts, late):
     got = {(k[0].astimezone(UTC) if k[0].tzinfo else k[0].replace(tzinfo=UTC), k[1]): v
            for k, v in got.items()}
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.integers(-50, 50)), min_size=1,
+                     max_size=40),
+       n=st.sampled_from([2, 3]), width=st.integers(1, 30), parts=st.integers(1, 4))
+def test_count_blocks_and_pair_state_match_brute_force(spark, rows, n, width, parts):
+    from tidepool.operators.blocks import count_blocks
+    from tidepool.plans.keyed import pair_state
+
+    data = [(seq, key, value) for seq, (key, value) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, key long, value long").repartition(parts)
+    got = {(r.key, r.block): (r.last_seq, r.total, r.peak)
+           for r in count_blocks(df, ["key"], "seq", "value", n, width).collect()}
+    per_key = {}
+    for seq, key, value in data:
+        per_key.setdefault(key, []).append((seq, value))
+    want = {}
+    for key, items in per_key.items():
+        for b in range(len(items) // n):
+            block = items[b * n:(b + 1) * n]
+            want[(key, b)] = (block[-1][0], sum(v for _, v in block), max(v for _, v in block))
+    assert got == want
+    state = {r.key: (r.latest_average, r.pending_count, r.pending_sum)
+             for r in pair_state(df).collect()}
+    expected = {}
+    for key, items in per_key.items():
+        pairs = len(items) // 2
+        latest = None
+        if pairs:
+            s = items[2 * pairs - 2][1] + items[2 * pairs - 1][1]
+            latest = abs(s) // 2 * (1 if s >= 0 else -1)
+        odd = len(items) % 2
+        expected[key] = (latest, odd, items[-1][1] if odd else None)
+    assert state == expected
