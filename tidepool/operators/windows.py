@@ -120,6 +120,7 @@ def sliding_counts(
     weight: str | None = None,
     high_water: str | None = None,
     delay: str = "10 seconds",
+    by_window: bool = False,
 ) -> DataFrame:
     """Rows (or the sum of `weight`) per sliding window and key, in pane form.
 
@@ -131,8 +132,16 @@ def sliding_counts(
     the event-time watermark rule of a stream, applied per row. Windows already closed when
     the row arrives do not count it; its later windows do. A null high-water mark drops
     nothing.
+
+    With `by_window`, the runs (a small table: two change points per pane) are range
+    partitioned by window before they are expanded, so each task holds a narrow range of
+    windows. A per-window limit that follows then keeps a few rows per window in each task
+    before its shuffle, instead of shipping every (window, key) count.
     """
     width, step = _check(size, slide)
     panes = _panes(df, ts, keys, width, step, weight, high_water, delay)
-    counts = _expand(_runs(panes, keys, count_col), keys, count_col)
+    runs = _runs(panes, keys, count_col)
+    if by_window:
+        runs = runs.repartitionByRange("_j")
+    counts = _expand(runs, keys, count_col)
     return _bounds(counts, width, step, [*keys, count_col])

@@ -118,7 +118,9 @@ def page_rankings(
     events: DataFrame, size: str, slide: str, n: int = 5, ascending: bool = False,
     high_water: str | None = None,
 ) -> DataFrame:
-    counts = sliding_counts(events, "event_time", ["url"], size, slide, high_water=high_water)
+    counts = sliding_counts(
+        events, "event_time", ["url"], size, slide, high_water=high_water, by_window=True
+    )
     return rank_windows(counts, n, ascending)
 
 
