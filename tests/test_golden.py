@@ -301,3 +301,17 @@ def test_heavy_hitters_error_bound(spark):
     for url, c in truth.items():
         if c > c10 + 2 * bound:
             assert url in est
+
+
+def test_report_lists_ranks_in_order(spark):
+    t = dt.datetime(2026, 3, 2, 0, 0, 1, tzinfo=UTC)
+    views = {"/a": 1, "/b": 2, "/c": 3, "/d": 4, "/e": 5, "/f": 6, "/g": 6}
+    events = spark.createDataFrame(
+        [(t, u) for u, n in views.items() for _ in range(n)], "event_time timestamp, url string")
+    ranked = access_log.page_rankings(events, "1 minute", "1 minute", 5)
+    report = ranking_report(ranked).first().report
+    assert report == (
+        "==================================\n窗口结束时间：2026-03-02 00:01:00.0\n"
+        "NO1: 页面url=/f 访问量=6\nNO2: 页面url=/g 访问量=6\nNO3: 页面url=/e 访问量=5\n"
+        "NO4: 页面url=/d 访问量=4\nNO5: 页面url=/c 访问量=3\n"
+    )

@@ -3,8 +3,9 @@
 * `access_log_landing_stream`: parse access-log lines as files land and append the parsed
   rows and the rejects, exactly once per micro-batch (`foreachBatch` writes each batch to
   its own partition with overwrite, so a batch replayed after a failure replaces itself).
-* `resume_running_sum`, `block_average_stream`, `pair_monitor`: keyed state across
-  micro-batches; stopping and resuming from the checkpoint changes nothing.
+* `resume_running_sum`, `block_average_stream`, `station_running_duration_stream` and the
+  pair monitor: keyed state across micro-batches; stopping and resuming from the
+  checkpoint changes nothing.
 * `click_order_match_stream`: the 10-second window join of both topics, with watermarks
   so join state is dropped once no later row can match.
 * `hot_pages_watermarked`: windowed page counts with a 10-second watermark in append mode,
