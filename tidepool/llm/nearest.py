@@ -4,7 +4,8 @@ Vectors are put into lists around centres; a query looks only into the lists nea
 Within a list all vectors are turned by one random rotation, so that the distance over the
 first few dimensions estimates the whole. After each block of dimensions a test drops the
 candidates that are too far away, given how much the estimate can err, and only those left
-are measured over the next block.
+are measured over the next block. A query searches its nearest list first and takes the
+distance to beat along to the others.
 """
 
 from __future__ import annotations
@@ -76,17 +77,19 @@ def fit_lists(sample: np.ndarray, reach: float, lists: int, k: int, recall: floa
     return found
 
 
-def scan(points: np.ndarray, query: np.ndarray, k: int, columns: int = COLUMNS) -> np.ndarray:
+def scan(
+    points: np.ndarray, query: np.ndarray, k: int, limit: float = np.inf, columns: int = COLUMNS
+) -> np.ndarray:
     """Indices of the rows of `points` that may be among the `k` nearest to `query`.
 
-    Both are rotated alike. The first rows are measured in full and give the k-th distance
-    to beat; the others are dropped as soon as their distance so far is too large for it.
+    Both are rotated alike, and `limit` is the squared distance to beat. Without one, the
+    first rows are measured in full and give it. The others are dropped as soon as their
+    distance so far is too large for it.
     """
-    first = min(len(points), 4 * k)
+    first = min(len(points), 4 * k) if limit == np.inf else 0
     whole = ((points[:first] - query) ** 2).sum(axis=1)
-    if len(points) == first:
-        return np.arange(first)
-    limit = np.partition(whole, k - 1)[k - 1]
+    if first > k:
+        limit = np.partition(whole, k - 1)[k - 1]
     alive, size = np.arange(first, len(points)), len(query)
     so_far = np.zeros(len(alive))
     for start in range(0, size, columns):
@@ -150,11 +153,16 @@ def nearest_vectors(
             turned = lists.lift(given) @ rotation
             query_ids, wanted = ids_and_matrix(sought)
             wanted = wanted.astype(np.float64)
-            for q, query, to in zip(query_ids, wanted, _query(wanted) @ rotation):
+            floors = sought["floor"].to_numpy()
+            limits = (wanted**2).sum(axis=1) + lists.reach**2 - 2 * floors
+            for q, query, to, floor, limit in zip(
+                query_ids, wanted, _query(wanted) @ rotation, floors, limits
+            ):
                 # One more than k, as the query's own row may be among them.
-                near = scan(turned, to, k + 1)
+                near = scan(turned, to, k + 1, limit)
                 near = near[ids[near] != q]
                 scores = (given[near] * query).sum(axis=1)
+                near, scores = near[scores >= floor], scores[scores >= floor]
                 best = np.lexsort((ids[near], -scores))[:k]
                 found.append((np.full(len(best), q), ids[near][best], scores[best]))
         q, vec, score = map(np.concatenate, zip(*found)) if found else ([], [], [])
@@ -162,24 +170,31 @@ def nearest_vectors(
                          "score": pa.array(score, pa.float64())})
 
     held = saved(rows.withColumn("list", home("vector")))
-    sent = saved(asked.withColumn("list", F.explode(probed("vector"))))
-    # A list with many rows or many queries is cut into cells. At most 4096 lists are counted.
-    part = max(256, -(-total // shard_count(rows, total, 256, 8192)))
-    cells = (
-        held.groupBy("list").agg(F.ceil(F.count("*") / part).alias("parts"))
-        .join(sent.groupBy("list").agg(F.ceil(F.count("*") / part).alias("blocks")), "list")
-    )
-    cells = F.broadcast(cells)
-
-    def dealt(df: DataFrame, own: str, copied: str) -> DataFrame:
-        mine = F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{copied}s").cast("int") - 1))
-        return df.join(cells, "list").select("list", mine.alias(own), every.alias(copied), "id", "vector")
-
+    lowest = F.lit(float("-inf"))
+    sent = saved(asked.select("id", "vector", F.posexplode(probed("vector")).alias("turn", "list")))
+    # A list with many rows or many queries is cut into cells.
+    part = -(-total // shard_count(rows, total, 256, 8192))
     key = ["list", "part", "block"]
-    found = (
-        dealt(held, "part", "block").groupBy(*key)
-        .cogroup(dealt(sent, "block", "part").groupBy(*key))
-        .applyInArrow(search, FOUND)
+
+    def searched(copies: DataFrame) -> DataFrame:
+        parts = held.groupBy("list").agg(F.ceil(F.count("*") / part).alias("parts"))
+        blocks = copies.groupBy("list").agg(F.ceil(F.count("*") / part).alias("blocks"))
+        cells = F.broadcast(parts.join(blocks, "list"))  # at most 4096 lists
+
+        def dealt(df: DataFrame, own: str, copied: str, *columns: str) -> DataFrame:
+            mine = F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int")
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{copied}s").cast("int") - 1))
+            return df.join(cells, "list").select("list", mine.alias(own), every.alias(copied), *columns)
+
+        own = dealt(held, "part", "block", "id", "vector").groupBy(*key)
+        sought = dealt(copies, "block", "part", "id", "vector", "floor").groupBy(*key)
+        return own.cogroup(sought).applyInArrow(search, FOUND)
+
+    near = saved(best_per_query(searched(sent.where("turn = 0").withColumn("floor", lowest)), k))
+    floors = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+    others = (
+        sent.where("turn > 0")
+        .join(floors, sent["id"] == floors["query_id"], "left")
+        .select("id", "vector", "list", F.coalesce("kth", lowest).alias("floor"))
     )
-    return best_per_query(found, k)
+    return best_per_query(near.drop("rank").unionByName(searched(others)), k)
