@@ -23,7 +23,7 @@ def aligned_blocks(shared: list[dict], least_words: int) -> list[dict]:
     """The common blocks of one document: first and last line, and the id of the source.
 
     `shared` has, for each line that an earlier document holds, its place (at), line hash and
-    words, and of the first such document the id and key, the place of the line there
+    words, and of the first such document the id (as text) and key, the place of the line there
     (source_at) and the hashes of the lines before and after it. By those, a line joins its
     neighbours' block even if it occurred still earlier somewhere else.
     """
@@ -59,7 +59,10 @@ def aligned_blocks(shared: list[dict], least_words: int) -> list[dict]:
                 found.append((*runs[pile][:2], source_id))
             tops[pile], runs[pile] = place, [at, at, words]
         found += [(first, last, source_id) for first, last, words in runs if words >= least_words]
-    return [{"first": a, "last": b, "source_id": s} for a, b, s in sorted(found, key=lambda x: x[:2])]
+    return [
+        {"first": a, "last": b, "source_id": None if s is None else int(s)}
+        for a, b, s in sorted(found, key=lambda x: x[:2])
+    ]
 
 
 def remove_repeated_passages(
@@ -83,10 +86,12 @@ def remove_repeated_passages(
         F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("counts"),
     )
+    # No nulls among the numbers: pandas would turn them all into floats.
+    near = lambda step: F.coalesce(F.get("hashes", F.col("at") + step), F.lit(0).cast("long"))
     lines = hashed.select("id", "key", "hashes", "counts", F.posexplode("hashes").alias("at", "line")).select(
         "id", "key", "at", "line",
         F.get("counts", F.col("at")).alias("words"),
-        F.get("hashes", F.col("at") - 1).alias("before"), F.get("hashes", F.col("at") + 1).alias("after"),
+        near(-1).alias("before"), near(1).alias("after"),
     )
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "at", "before", "after")
     first = (
@@ -97,7 +102,7 @@ def remove_repeated_passages(
     later = ~(F.col("id").eqNullSafe(source["id"]) & (F.col("key") == source["key"]))
     shared = lines.select("id", "key", "at", "line", "words").join(first, "line").where(later)
     seen = F.struct(
-        "at", "line", "words", source["id"].alias("source_id"), source["key"].alias("source_key"),
+        "at", "line", "words", source["id"].cast("string").alias("source_id"), source["key"].alias("source_key"),
         source["at"].alias("source_at"), source["before"].alias("before"), source["after"].alias("after"),
     )
 
