@@ -13,7 +13,7 @@ from tidepool.plans import access_log, calls, keyed, messages, words
 
 UTC = dt.timezone.utc
 
-SAMPLE = [(1, 3), (2, 1), (1, 4), (1, 5), (2, 4), (2, 3)]
+SAMPLE = [(4, 10), (7, 2), (7, 9), (4, -6), (7, 7), (4, 5)]
 SEVEN = [(9, v) for v in range(1, 8)]
 
 
@@ -35,8 +35,8 @@ def sample(spark):
 
 def test_running_sums(sample):
     got = {r.seq: r.total for r in keyed.running_sums(sample).collect()}
-    assert [got[i] for i in (0, 2, 3)] == [3, 7, 12]
-    assert [got[i] for i in (1, 4, 5)] == [1, 5, 8]
+    assert [got[i] for i in (0, 3, 5)] == [10, 4, 9]
+    assert [got[i] for i in (1, 2, 4)] == [2, 11, 18]
     assert [got[i] for i in range(6, 13)] == [1, 3, 6, 10, 15, 21, 28]
 
 
@@ -45,23 +45,23 @@ def test_running_text_after_each_row(spark):
     from tidepool.operators.scan import running_text
     got = {r.seq: r.t for r in running_text(rows, ["key"], ["seq"], F.col("value"), "t",
                                               " and ", 2).collect()}
-    assert got[3] == "3 and 4 and 5"
-    assert got[5] == "1 and 4 and 3"
+    assert got[5] == "10 and -6 and 5"
+    assert got[4] == "2 and 9 and 7"
     assert got[12] == " and ".join(str(v) for v in range(1, 8))
     assert got[13] == "-2"
 
 
 def test_block_average_resets_but_first_average_fires_once(sample):
     blocks = {(r.key, r.block): r.average for r in keyed.block_averages(sample, 3).collect()}
-    assert blocks == {(1, 0): 4.0, (2, 0): 2.6666666666666665, (9, 0): 2.0, (9, 1): 5.0}
+    assert blocks == {(4, 0): 3.0, (7, 0): 6.0, (9, 0): 2.0, (9, 1): 5.0}
     from tidepool.operators.blocks import first_block
     first = {r.key: r.total / 3 for r in first_block(sample, ["key"], "seq", "value", 3).collect()}
-    assert first == {1: 4.0, 2: 2.6666666666666665, 9: 2.0}
+    assert first == {4: 3.0, 7: 6.0, 9: 2.0}
 
 
 def test_pair_averages_truncate_toward_zero(spark, sample):
     got = {(r.key, r.block): r.average for r in keyed.pair_averages(sample).collect()}
-    assert got == {(1, 0): 3, (2, 0): 2, (9, 0): 1, (9, 1): 3, (9, 2): 5}
+    assert got == {(4, 0): 2, (7, 0): 5, (9, 0): 1, (9, 1): 3, (9, 2): 5}
     neg = keyed.pair_averages(keyed_rows(spark, [(4, -3), (4, -4)])).first()
     assert neg.average == -3
 
@@ -69,7 +69,7 @@ def test_pair_averages_truncate_toward_zero(spark, sample):
 def test_pair_state_and_peaks(spark, sample):
     state = {r.key: (r.latest_average, r.pending_count, r.pending_sum)
              for r in keyed.pair_state(sample).collect()}
-    assert state == {1: (3, 1, 5), 2: (2, 1, 3), 9: (5, 1, 7)}
+    assert state == {4: (2, 1, 5), 7: (5, 1, 7), 9: (5, 1, 7)}
     lone = keyed.pair_state(keyed_rows(spark, [(3, 8)])).first()
     assert (lone.latest_average, lone.pending_count, lone.pending_sum) == (None, 1, 8)
     peaks = [(r.key, r.block, r.peak) for r in keyed.pair_peaks(sample).collect()]
@@ -80,7 +80,7 @@ def test_count_window_sums_and_repeated_values(spark, sample):
     from tidepool.operators.blocks import count_blocks
     got = {(r.key, r.block): r.total for r in count_blocks(sample, ["key"], "seq", "value", 2)
            .collect()}
-    assert got == {(1, 0): 7, (2, 0): 5, (9, 0): 3, (9, 1): 7, (9, 2): 11}
+    assert got == {(4, 0): 4, (7, 0): 11, (9, 0): 3, (9, 1): 7, (9, 2): 11}
     same = keyed.block_averages(keyed_rows(spark, [(7, 2), (7, 2), (7, 2)]), 3).first()
     assert same.average == 2.0
 
@@ -95,9 +95,10 @@ def test_expiring_sum_restarts_after_gap(spark):
     assert got == {0: 5, 1: 6, 2: 2, 3: 4, 4: 5}
 
 
+# Log lines made up for the tests.
 LOG = [
-    "93.114.45.13 - - 17/05/2015:10:05:04 +0000 GET /reset.css",
-    "93.114.45.13 - - 17/05/2015:10:05:45 +0000 GET /style2.css",
+    "10.20.30.40 - kim 03/03/2026:08:15:30 +0000 GET /basket",
+    "10.20.30.41 - - 03/03/2026:08:16:20 +0000 GET /basket?id=7",
 ]
 
 
@@ -117,7 +118,7 @@ def test_access_log_parse_and_rejects(spark):
     parsed = access_log.parse_lines(log_lines(spark, odd)).collect()
     accepted = [r for r in parsed if r.accepted]
     assert [r.seq for r in accepted] == [0, 1, 8, 9]
-    assert int(accepted[0].event_time.timestamp() * 1000) == 1431857104000
+    assert accepted[0].event_time.timestamp() == dt.datetime(2026, 3, 3, 8, 15, 30, tzinfo=UTC).timestamp()
     assert (accepted[2].method, accepted[2].url) == ("get", "/Index.html")
     zoned = {r.seq: r for r in access_log.parse_lines(log_lines(spark, odd), True).collect()
              if r.accepted}
@@ -130,16 +131,16 @@ def test_sliding_windows_of_two_lines(spark):
     counts = sliding_counts(events, "event_time", ["url"], "5 minutes", "5 seconds").collect()
     assert len(counts) == 120 and all(r.views == 1 for r in counts)
     ends = {r.window_end for r in counts}
-    assert len(ends) == 69
-    assert min(ends).strftime("%H:%M:%S") == "10:05:05"
-    assert max(ends).strftime("%H:%M:%S") == "10:10:45"
+    assert len(ends) == 70
+    assert min(ends).strftime("%H:%M:%S") == "08:15:35"
+    assert max(ends).strftime("%H:%M:%S") == "08:21:20"
     both = [e for e in ends if sum(1 for r in counts if r.window_end == e) == 2]
-    assert len(both) == 51
+    assert len(both) == 50
     report = ranking_report(access_log.rank_windows(
         sliding_counts(events, "event_time", ["url"], "5 minutes", "5 seconds"), 5))
     first = report.orderBy("window_end").first().report
-    assert first == ("==================================\n窗口结束时间：2015-05-17 10:05:05.0\n"
-                     "NO1: 页面url=/reset.css 访问量=1\n")
+    assert first == ("==================================\n窗口结束时间：2026-03-03 08:15:35.0\n"
+                     "NO1: 页面url=/basket 访问量=1\n")
 
 
 def test_ranking_direction_and_ties(spark):

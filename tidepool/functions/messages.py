@@ -15,6 +15,7 @@ standard library's C JSON scanner.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -27,6 +28,9 @@ class _NumberText(str):
     """Marks a JSON number so it is returned as its original text."""
 
 
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"not JSON: {name}")
 
@@ -39,26 +43,29 @@ def json_decoder() -> json.JSONDecoder:
 
 
 def _compact(value: object) -> str:
-    """Compact JSON text of a decoded value, numbers written as they came."""
-    if isinstance(value, _NumberText):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, dict):
-        return "{" + ",".join(
-            json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()
-        ) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_compact(v) for v in value) + "]"
-    return {True: "true", False: "false", None: "null"}[value]
+    """Compact JSON text of a decoded value, numbers written as they came, at any depth."""
+    mark = _NumberText  # punctuation is written as it is, like number text
+    written, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, _NumberText):
+            written.append(str(item))
+        elif isinstance(item, dict):
+            inner = [x for k, v in item.items() for x in (mark(","), k, mark(":"), v)][1:]
+            waiting += [mark("}"), *reversed(inner), mark("{")]
+        elif isinstance(item, list):
+            inner = [x for v in item for x in (mark(","), v)][1:]
+            waiting += [mark("]"), *reversed(inner), mark("[")]
+        else:
+            written.append(json.dumps(item, ensure_ascii=False))
+    return "".join(written)
 
 
 def _as_text(value: object) -> str | None:
+    """A field as text; half of a surrogate pair, which no text can hold, becomes U+FFFD."""
     if value is None:
         return None
-    if isinstance(value, str):
-        return str(value)
-    return _compact(value)
+    return LONE_SURROGATE.sub("\ufffd", str(value) if isinstance(value, str) else _compact(value))
 
 
 def decode_object(
@@ -92,7 +99,8 @@ def json_fields(value: Column, names: Sequence[str]) -> Column:
         rows = [decode_object(v, names, decoder) for v in values]
         return pd.DataFrame(rows, columns=["ok", *names])
 
-    return decode(value)
+    # Else Spark copies the call into a filter on `ok` and decodes every message twice.
+    return decode.asNondeterministic()(value)
 
 
 def utf8_text(value: Column) -> Column:

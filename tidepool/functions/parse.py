@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional blanks, optional minus sign, ASCII digits, optional blanks.
-INTEGER_TEXT = r"^[ \t]*-?[0-9]+[ \t]*$"
+INTEGER_TEXT = r"^[ \t]*-?[0-9]+[ \t]*\z"
 
 # Access-log time, exactly dd/MM/yyyy:HH:mm:ss.
-LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Access-log zone offset: a sign and four digits HHMM, minutes below 60.
-ZONE_TEXT = r"^[+-][0-9]{2}[0-5][0-9]$"
+ZONE_TEXT = r"^[+-][0-9]{2}[0-5][0-9]\z"
 
 
 def split_all(text: Column, separator: str) -> Column:
@@ -59,5 +59,7 @@ def log_time_utc(text: Column) -> Column:
 def log_time_zoned(text: Column, zone: Column) -> Column:
     """Parse a log time with its `+HHMM` / `-HHMM` offset into the UTC instant it names;
     null when either part is malformed (minutes of the offset must be below 60)."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit(" "), zone), F.lit(LOG_TIME_FORMAT))
-    return F.when(text.rlike(LOG_TIME_TEXT) & zone.rlike(ZONE_TEXT), parsed)
+    minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 4, 2).try_cast("int")
+    ahead = F.when(F.substring(zone, 1, 1) == "-", -minutes).otherwise(minutes)
+    instant = F.timestamp_seconds(F.unix_timestamp(log_time_utc(text)) - ahead * 60)
+    return F.when(zone.rlike(ZONE_TEXT), instant)

@@ -19,7 +19,7 @@ NON_WORD = "[^A-Za-z0-9_]+"
 
 
 def space_tokens(line: Column) -> Column:
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -54,11 +54,6 @@ def count_blocks(
     return blocks.where(F.col("_size") == n).drop("_size")
 
 
-def truncated_div(name: str, n: int) -> Column:
-    """Integer division of column `name` by n, rounding toward zero (`-7 div 2` is -3)."""
-    return F.expr(f"`{name}` div {int(n)}").cast("long")
-
-
 def first_block(
     df: DataFrame, keys: Sequence[str], order: str, value: str, n: int
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import field, split_all, strict_long
-from tidepool.operators.blocks import count_blocks, first_block, key_tail, truncated_div
+from tidepool.operators.blocks import count_blocks, first_block, key_tail
 from tidepool.operators.scan import (
     DEFAULT_CHUNK_WIDTH, previous_value, running_aggregate, running_text,
 )
@@ -128,7 +128,9 @@ def first_n_average(spark: SparkSession, folder: str) -> DataFrame:
 def pair_averages(rows: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Integer average (toward zero) of each complete pair: key, block, last_seq, average."""
     blocks = count_blocks(rows, ["key"], "seq", "value", 2, chunk_width)
-    return blocks.select("key", "block", "last_seq", truncated_div("total", 2).alias("average"))
+    # Two 64-bit values can add up to more than 64 bits.
+    wide = F.expr("cast((cast(values[0] as decimal(20,0)) + values[1]) div 2 as bigint)")
+    return blocks.select("key", "block", "last_seq", wide.alias("average"))
 
 
 def pair_average(
@@ -169,8 +171,8 @@ def pair_state(rows: DataFrame) -> DataFrame:
         "key",
         F.when(has_pair, newer["seq"]).alias("latest_seq"),
         F.when(has_pair, F.expr(
-            "cast((case when rows % 2 = 1 then tail[1].value + tail[2].value "
-            "else tail[0].value + tail[1].value end) div 2 as bigint)"
+            "cast((case when rows % 2 = 1 then cast(tail[1].value as decimal(20,0)) + tail[2].value "
+            "else cast(tail[0].value as decimal(20,0)) + tail[1].value end) div 2 as bigint)"
         )).alias("latest_average"),
         F.when(odd, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("pending_count"),
         F.when(odd, F.col("tail")[0]["value"]).alias("pending_sum"),

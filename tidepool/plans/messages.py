@@ -312,14 +312,14 @@ def click_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def daily_revenue(first_orders: DataFrame) -> DataFrame:
     """Orders, priced orders and exact price total per UTC day and merchandise id."""
     price = F.trim(F.col("price"), F.lit(" \t"))
     priced = price.rlike(DECIMAL_TEXT)
-    amount = F.when(priced, price.try_cast("decimal(22,4)"))
+    amount = F.when(priced, price.cast("decimal(38,16)"))
     return (
         first_orders.where(F.col("merchandise_id").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"), "merchandise_id")

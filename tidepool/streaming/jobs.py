@@ -29,7 +29,7 @@ from tidepool.plans import access_log, calls, keyed, messages, words
 from tidepool.session import scratch_path, use_utc
 from tidepool.streaming import keyed_state
 from tidepool.streaming.runner import (
-    run_to_table, run_until_done, stream_table, use_rocksdb_state,
+    load_name, run_to_table, run_until_done, stream_table, use_rocksdb_state,
 )
 
 
@@ -37,16 +37,17 @@ def land_access_logs(
     lines: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the landing ingest of a stream of (seq, file_name, line) rows."""
+    load = load_name(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = access_log.parse_lines(batch).persist()
         try:
             parsed.where("accepted").select(*access_log.PARSED_COLUMNS).write.mode(
                 "overwrite"
-            ).parquet(f"{table}/batch_id={batch_id}")
+            ).parquet(f"{table}/{load}/batch_id={batch_id}")
             parsed.where(~F.col("accepted")).select("seq", "file_name", "line").write.mode(
                 "overwrite"
-            ).parquet(f"{quarantine}/batch_id={batch_id}")
+            ).parquet(f"{quarantine}/{load}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -181,6 +182,7 @@ def hot_pages_watermarked(
     seen minus `delay`) passes the window end; append mode then emits each window once and
     `foreachBatch` ranks the windows closed in that micro-batch into `result`.
     """
+    load = load_name(checkpoint)
     counts = (
         events.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", size, slide), "url")
@@ -195,7 +197,7 @@ def hot_pages_watermarked(
         ranked = top_n(closed, ["window_end"], [F.col("views").desc(), F.col("url").asc()], n)
         ranked.select("window_start", "window_end", "rank", "url", "views").write.mode(
             "overwrite"
-        ).parquet(f"{result}/batch_id={batch_id}")
+        ).parquet(f"{result}/{load}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", checkpoint

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,10 +35,21 @@ def stream_folder(
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None):
-    """Stream one table of `folder` (its Parquet file is the only file picked up)."""
+    """Stream one table of `folder`, a Parquet file or a folder of them."""
     use_utc(spark)
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    return stream_folder(spark, folder, schema, max_files, glob=f"{name}.parquet")
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    # A file stream takes a single file only as the match of a pattern.
+    return stream_folder(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files)
+
+
+def load_name(checkpoint: str) -> str:
+    """A folder name for what the stream with this checkpoint writes.
+
+    Batch ids start at 0 for each checkpoint; with this name beside them, a load with a new
+    checkpoint cannot overwrite an earlier one, while a replayed batch replaces itself.
+    """
+    return f"load={hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
 
 
 def start_to_parquet(
@@ -55,12 +68,9 @@ def start_to_parquet(
     return writer.start()
 
 
-def run_until_done(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an available-now query to finish; stop it and fail if it does not."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
+def run_until_done(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish, however long its input is."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
