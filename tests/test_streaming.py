@@ -128,7 +128,7 @@ def test_hot_pages_stream_emits_closed_windows_once(spark, sf_small, tmp_path):
     result, ckpt = str(tmp_path / "r"), str(tmp_path / "c")
     src = stream_folder(spark, landing, events.select("event_time", "url").schema)
     run_until_done(jobs.hot_pages_watermarked(src, result, ckpt))
-    got = spark.read.parquet(result).drop("batch_id")
+    got = spark.read.parquet(result).drop("load", "batch_id")
     # One micro-batch: nothing is late, and windows up to the watermark have closed.
     mark = events.agg(F.max("event_time")).first()[0]
     want = access_log.hot_pages(spark, sf_small).where(
