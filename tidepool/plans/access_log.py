@@ -12,14 +12,14 @@ then the five most viewed urls of every window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import field, log_time_utc, log_time_zoned, split_all, strict_long
 from tidepool.operators.ranking import ranking_report, top_n
 from tidepool.operators.scan import GLOBAL_CHUNK_WIDTH, global_running_max
 from tidepool.operators.sketches import distinct_counts, heavy_hitters
-from tidepool.operators.windows import sliding_counts, tumbling, tumbling_counts
+from tidepool.operators.windows import micros, sliding_counts, tumbling, tumbling_counts
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table, read_text_lines, write_result, write_text
 
@@ -184,6 +184,39 @@ def approx_distinct_visitors(spark: SparkSession, folder: str) -> DataFrame:
                            exact_below=None)
 
 
+def sessions(events: DataFrame, idle: str = "30 minutes") -> DataFrame:
+    """Page views grouped into visits per (ip, user_id); `idle` without a view ends a visit.
+
+    Views of a visitor in one epoch-aligned interval of length `idle` are always less than
+    `idle` apart, so they belong to one visit and are combined before the shuffle. Only these
+    intervals, bounded by the log's time span, are put in order per visitor: a client that
+    sends a third of all lines costs no more than any other client active all day.
+    """
+    view = F.struct("event_time", "seq", "url")
+    parts = events.groupBy(
+        "ip", "user_id", F.floor(F.unix_micros("event_time") / micros(idle)).alias("_part")
+    ).agg(
+        F.min(view).alias("_first"), F.max(view).alias("_last"), F.count(F.lit(1)).alias("_views")
+    )
+    along = Window.partitionBy("ip", "user_id").orderBy("_part")
+    gap = F.unix_micros("_first.event_time") - F.unix_micros(F.lag("_last.event_time").over(along))
+    starts = parts.withColumn("_start", F.when(gap < micros(idle), 0).otherwise(1))
+    visits = starts.withColumn("_visit", F.sum("_start").over(along))
+    return visits.groupBy("ip", "user_id", "_visit").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("_views").alias("views"),
+    ).select(
+        "ip", "user_id", F.col("_first.event_time").alias("session_start"),
+        F.col("_last.event_time").alias("session_end"), "views",
+        F.col("_first.url").alias("entry_url"), F.col("_last.url").alias("exit_url"),
+    )
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits to the site, ended by 30 idle minutes, with their entry and exit pages."""
+    return sessions(_events(spark, folder))
+
+
 STATUS_TEXT = r"^[1-5][0-9]{2}$"
 
 
@@ -362,3 +395,17 @@ FROM parsed
 WHERE wall IS NOT NULL AND len(p) >= 8 AND regexp_full_match(p[8], '[1-5][0-9]{2}')
 GROUP BY ALL
 """
+
+VISITOR_SESSIONS_SQL = PARSED_LOG_SQL + """
+, marked AS (
+  SELECT *, CASE WHEN epoch_us(event_time) - epoch_us(lag(event_time) OVER w) < 1800000000
+                 THEN 0 ELSE 1 END AS starts
+  FROM events WINDOW w AS (PARTITION BY ip, user_id ORDER BY event_time, seq)
+), visits AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip, user_id ORDER BY event_time, seq) AS visit FROM marked
+)
+SELECT ip, user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS views, first(url ORDER BY event_time, seq) AS entry_url,
+       last(url ORDER BY event_time, seq) AS exit_url
+FROM visits GROUP BY ip, user_id, visit
+"""

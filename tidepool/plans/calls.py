@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import field, split_all, strict_int, strict_long
 from tidepool.operators.scan import DEFAULT_CHUNK_WIDTH, running_aggregate
-from tidepool.operators.windows import tumbling
+from tidepool.operators.windows import MICROS, tumbling
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table
 
@@ -131,6 +131,46 @@ def call_detail_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge_call_details(None, ingest_call_records(spark, folder))
 
 
+#: Epoch milliseconds of the years 1 to 9999 (UTC), the end exclusive.
+CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_800_000)
+
+
+def peak_calls(details: DataFrame, chunk: str = "hour") -> DataFrame:
+    """Per station and UTC day of call start: calls, most calls in progress, and when.
+
+    A call adds one at its start and takes one away at its end. The changes are combined per
+    station and millisecond, then summed along time in chunks, so that a busy station is
+    spread over many tasks. Only moments at which a call starts can be a peak.
+    """
+    first, end = CALENDAR_MILLIS
+    calls = details.where(
+        (F.col("call_type") == SUCCESS) & (F.col("duration") > 0)
+        & (F.col("call_time") >= first) & (F.col("call_time") < end)
+    )
+    changes = calls.select("sid", F.explode(F.array(
+        F.struct(F.col("call_time").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+        F.struct((F.col("call_time") + F.col("duration").cast("long") * 1000).alias("at"),
+                 F.lit(-1).alias("change"), F.lit(0).alias("starts")),
+    )).alias("_c")).groupBy("sid", F.col("_c.at").alias("at")).agg(
+        F.sum("_c.change").alias("change"), F.sum("_c.starts").alias("starts")
+    )
+    busy = running_aggregate(
+        changes, ["sid"], ["at"], F.col("change"), "in_progress", chunk_width=MICROS[chunk] // 1000
+    ).where(F.col("starts") > 0)
+    return busy.groupBy("sid", F.to_date(F.timestamp_millis("at")).alias("day")).agg(
+        F.sum("starts").alias("calls"),
+        F.max(F.struct("in_progress", (-F.col("at")).alias("before"))).alias("_peak"),
+    ).select(
+        "sid", "day", "calls", F.col("_peak.in_progress").alias("peak_calls"),
+        F.timestamp_millis(-F.col("_peak.before")).alias("peak_at"),
+    )
+
+
+def station_peak_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest moment of each station and day, each call counted once."""
+    return peak_calls(call_detail_upsert(spark, folder))
+
+
 def row_id(*cols: Column) -> Column:
     """Stable text id of a row from columns that identify it (SHA-256, hex)."""
     return F.sha2(F.concat_ws("\u0001", *[c.cast("string") for c in cols]), 256)
@@ -281,3 +321,22 @@ SHIP_CALL_LOG_TO_KAFKA_SQL = """
 SELECT seq, 'call_lines' AS topic, CAST(NULL AS BLOB) AS key, encode(line) AS value
 FROM call_log_lines
 """
+STATION_PEAK_CALLS_SQL = PARSED_CALLS_SQL + """
+, details AS (
+  SELECT sid, call_time, arg_max(call_type, seq) AS call_type, arg_max(duration, seq) AS duration
+  FROM calls GROUP BY sid, call_in, call_out, call_time
+), talks AS (
+  SELECT sid, call_time AS t, call_time + duration::BIGINT * 1000 AS ends FROM details
+  WHERE call_type = 'success' AND duration > 0
+    AND call_time >= -62135596800000 AND call_time < 253402300800000
+), moments AS (
+  SELECT sid, t, count(*) AS starts FROM talks GROUP BY sid, t
+), busy AS (
+  SELECT m.sid, m.t, any_value(m.starts) AS starts, count(*) AS in_progress
+  FROM moments m JOIN talks c ON c.sid = m.sid AND c.t <= m.t AND c.ends > m.t GROUP BY m.sid, m.t
+)
+SELECT sid, CAST(make_timestamp(t * 1000) AS DATE) AS day, sum(starts) AS calls,
+       max(in_progress) AS peak_calls,
+       make_timestamp(-max((in_progress, -t))[2] * 1000) AS peak_at
+FROM busy GROUP BY ALL
+"""

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.messages import json_fields, utf8_text
+from tidepool.operators.scan import running_aggregate
 from tidepool.operators.windows import micros, tumbling, window_bounds
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table
@@ -148,11 +149,15 @@ def order_messages_since(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, folder: str, size: str):
-    c = tumbling(clicks(spark, folder), "timestamp", size).select(
+    return _windowed(clicks(spark, folder), orders(spark, folder), size)
+
+
+def _windowed(click_rows: DataFrame, order_rows: DataFrame, size: str):
+    c = tumbling(click_rows, "timestamp", size).select(
         "window_start", "window_end", "merchandise_id",
         F.col("partition").alias("click_partition"), F.col("offset").alias("click_offset"),
     )
-    o = tumbling(orders(spark, folder), "timestamp", size).select(
+    o = tumbling(order_rows, "timestamp", size).select(
         "window_start", "window_end", "merchandise_id",
         F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
         "price", "coupon_money", "rebate_amount",
@@ -180,6 +185,52 @@ def click_order_match(spark: SparkSession, folder: str) -> DataFrame:
     return window_match(*_sides(spark, folder, "10 seconds"))
 
 
+def with_arrival_day(rows: DataFrame) -> DataFrame:
+    """Add `arrival_day`: the UTC day of the largest timestamp up to the row's own offset in
+    its partition, which is when a late row was really appended."""
+    marked = running_aggregate(
+        rows, ["partition"], ["offset"], F.unix_micros("timestamp"), "_newest", how="max"
+    )
+    return marked.withColumn("arrival_day", F.to_date(F.timestamp_micros("_newest"))).drop("_newest")
+
+
+def closed_window_match(
+    click_rows: DataFrame, order_rows: DataFrame, delay: str = "10 seconds"
+) -> DataFrame:
+    """The 10-second window join of both topics fed one day at a time, all windows closed.
+
+    A day's watermark is the smaller of the topics' newest timestamps over earlier days, less
+    `delay`. Rows whose window had closed by then are dropped. Rows without a merchandise id
+    can match nothing and do not move the watermark.
+    """
+    size = micros("10 seconds")
+    c, o = (
+        with_arrival_day(rows.where(F.col("merchandise_id").isNotNull()))
+        for rows in (click_rows, order_rows)
+    )
+    # One row per day, so a single ordered window over them stays small.
+    newest = c.select("arrival_day", F.col("timestamp").alias("c"), F.lit(None).alias("o")).unionByName(
+        o.select("arrival_day", F.lit(None).alias("c"), F.col("timestamp").alias("o"))
+    ).groupBy("arrival_day").agg(F.max("c").alias("c"), F.max("o").alias("o"))
+    earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    clicked, ordered = F.max("c").over(earlier), F.max("o").over(earlier)
+    marks = newest.select("arrival_day", F.when(
+        clicked.isNotNull() & ordered.isNotNull(),
+        F.unix_micros(F.least(clicked, ordered)) - micros(delay),
+    ).alias("_mark"))
+
+    def on_time(rows: DataFrame) -> DataFrame:
+        end = (F.floor(F.unix_micros("timestamp") / size) + 1) * size
+        return rows.join(marks, "arrival_day").where(F.col("_mark").isNull() | (end > F.col("_mark")))
+
+    return window_match(*_windowed(on_time(c), on_time(o), "10 seconds"))
+
+
+def click_order_match_closed(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-order pairs as the daily fed window join emits them, late rows left out."""
+    return closed_window_match(clicks(spark, folder), orders(spark, folder))
+
+
 def window_outer_match(click_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     """Full outer join of windowed clicks and orders; null ids never match."""
     c, o = click_rows.alias("c"), order_rows.alias("o")
@@ -267,8 +318,6 @@ def latest_click_before(
     merchandise with a tenth of all clicks is scanned by many tasks, and no click-order
     pairs are ever formed.
     """
-    from tidepool.operators.scan import running_aggregate
-
     events = click_rows.select(
         "merchandise_id", F.unix_micros("timestamp").alias("_t"), F.lit(0).alias("_kind"),
         F.col("timestamp").alias("_click"), F.lit(None).cast("int").alias("partition"),
@@ -461,3 +510,26 @@ SELECT coalesce(cd.day, od.day) AS day, coalesce(cd.merchandise_id, od.merchandi
        AS merchandise_id, coalesce(clicks, 0) AS clicks, coalesce(orders, 0) AS orders,
        coalesce(converted_orders, 0) AS converted_orders
 FROM cd FULL OUTER JOIN od ON cd.day = od.day AND cd.merchandise_id = od.merchandise_id"""
+
+CLICK_ORDER_MATCH_CLOSED_SQL = MESSAGES_SQL + """
+, arrived AS (
+  SELECT *, CAST(timezone('UTC', newest) AS DATE) AS day FROM (
+    SELECT 'c' AS side, partition, "offset", "timestamp" AS t, max("timestamp") OVER
+           (PARTITION BY partition ORDER BY "offset") AS newest
+    FROM clicks WHERE merchandise_id IS NOT NULL
+    UNION ALL
+    SELECT 'o', partition, "offset", "timestamp", max("timestamp") OVER
+           (PARTITION BY partition ORDER BY "offset")
+    FROM orders WHERE merchandise_id IS NOT NULL) a
+), marks AS (
+  SELECT d.day, least(max(t) FILTER (side = 'c'), max(t) FILTER (side = 'o')) AS mark,
+         count(DISTINCT side) AS sides
+  FROM (SELECT DISTINCT day FROM arrived) d LEFT JOIN arrived a ON a.day < d.day GROUP BY d.day
+), kept AS (
+  SELECT DISTINCT side, partition, "offset" FROM arrived JOIN marks USING (day)
+  WHERE sides < 2 OR (epoch_us(t) // 10000000 + 1) * 10000000 > epoch_us(mark) - 10000000
+)
+""" + CLICK_ORDER_MATCH_SQL.removeprefix(MESSAGES_SQL) + """
+JOIN kept kc ON kc.side = 'c' AND kc.partition = c.partition AND kc."offset" = c."offset"
+JOIN kept ko ON ko.side = 'o' AND ko.partition = o.partition AND ko."offset" = o."offset"
+"""
