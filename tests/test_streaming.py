@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -7,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import access_log, calls, keyed, messages
-from tidepool.streaming import jobs, keyed_state
-from tidepool.streaming.runner import run_until_done, start_to_parquet, stream_folder, use_rocksdb_state
+from tidepool.streaming import jobs, key_jobs
+from tidepool.streaming.carried import read_carried, read_results, start_carried
+from tidepool.streaming.page_windows import newest_before_file, newest_before_line, page_windows
+from tidepool.streaming.runner import (
+    run_until_done, start_to_parquet, stream_folder, stream_text_lines, use_rocksdb_state,
+)
 
 
 def land_in_parts(source: str, landing: str, parts: int, first: int, upto: int) -> None:
@@ -53,56 +58,69 @@ def test_landing_ingest_resumes_and_replays_without_duplicates(spark, sf_small,
     assert rejects + len(got) == spark.read.parquet(source).count()
 
 
-def test_running_sum_stream_stops_and_resumes(spark, sf_small, tmp_path):
-    use_rocksdb_state(spark)
-    source = f"{sf_small}/keyed_values.parquet"
-    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
+def run_in_cuts(spark, source, tmp_path, job, parts=4, prepare=lambda rows: rows):
+    """Run a carried job over a table that lands in parts, one per batch, with a stop between."""
+    landing, root = str(tmp_path / "in"), str(tmp_path / "job")
     schema = spark.read.parquet(source).schema
-    land_in_parts(source, landing, 4, 0, 2)
+    for first, upto in ((0, parts // 2), (parts // 2, parts)):
+        land_in_parts(source, landing, parts, first, upto)
+        rows_in = prepare(stream_folder(spark, landing, schema, max_files=1))
+        run_until_done(start_carried(rows_in, root, job))
+    return root, read_results(spark, root, job)
+
+
+@pytest.mark.parametrize("job,whole,order", [
+    (key_jobs.running_totals(), keyed.running_reduce, ["seq"]),
+    (key_jobs.block_averages(), keyed.block_average, ["key", "block"]),
+    (key_jobs.key_statistics(), jobs.key_statistics_stream, ["seq"]),
+    (key_jobs.bursts(), jobs.key_burst_totals, ["key", "first_seq"]),
+], ids=["running_sum", "block_average", "statistics", "bursts"])
+def test_keyed_streams_do_not_depend_on_cuts(spark, sf_small, tmp_path, job, whole, order):
+    _, got = run_in_cuts(spark, f"{sf_small}/keyed_values.parquet", tmp_path, job)
+    got, want = rows(got, order), rows(whole(spark, sf_small), order)
+    assert len(got) == len(want) > 0
+    assert got[list(want.columns)].equals(want)
 
-    def run():
-        src = stream_folder(spark, landing, schema, max_files=1).select("seq", "key", "value")
-        run_until_done(start_to_parquet(keyed_state.running_totals(src), out, ckpt))
 
-    run()
-    land_in_parts(source, landing, 4, 2, 4)
-    run()
-    got = rows(spark.read.parquet(out), ["seq"])
-    want = rows(keyed.running_reduce(spark, sf_small), ["seq"])
-    assert len(got) == len(want) > 0
-    assert got[["seq", "key", "total"]].equals(want[["seq", "key", "total"]])
+def test_key_statistics_of_a_small_key(spark):
+    job = key_jobs.key_statistics()
+    first = spark.createDataFrame([(1, 7, 3), (2, 7, 4)], "seq long, key long, value long")
+    second = spark.createDataFrame([(3, 7, 5), (4, 7, -1)], "seq long, key long, value long")
+    carried = job.carry(job.combine(first, None))
+    got = sorted(map(tuple, job.results(job.combine(second, carried)).collect()))
+    assert got == [
+        (3, 7, 12, "Contains：3 and 4 and 5", 4.0, 4.0),
+        (4, 7, 11, "Contains：3 and 4 and 5 and -1", None, None),
+    ]
 
 
-def test_block_average_stream_equals_batch_across_cuts(spark, sf_small, tmp_path):
-    use_rocksdb_state(spark)
-    source = f"{sf_small}/keyed_values.parquet"
-    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
-    land_in_parts(source, landing, 5, 0, 5)
-    src = stream_folder(spark, landing, spark.read.parquet(source).schema, max_files=1)
-    blocks = keyed_state.count_blocks(src.select("seq", "key", "value"), 3).select(
-        "key", "block", "last_seq", (F.col("total") / F.lit(3.0)).alias("average"))
-    run_until_done(start_to_parquet(blocks, out, ckpt))
-    got = rows(spark.read.parquet(out), ["key", "block"])
-    want = rows(keyed.block_average(spark, sf_small), ["key", "block"])
-    assert len(got) == len(want) > 0
-    assert got.equals(want)
+def test_bursts_end_after_two_idle_seconds_and_leave_the_state(spark):
+    job = key_jobs.bursts()
+
+    def batch(*values):
+        return spark.createDataFrame(
+            [(s, k, v, dt.datetime(2026, 3, 2, 0, 0, sec)) for s, k, v, sec in values],
+            "seq long, key long, value long, ts timestamp",
+        )
+
+    found = job.combine(batch((1, 1, 5, 0), (2, 1, 6, 1), (3, 1, 7, 3), (4, 2, 1, 4)), None)
+    assert {(r.key, r.first_seq, r.total) for r in job.results(found).collect()} == {(1, 1, 11)}
+    later = job.combine(batch((5, 2, 9, 5)), job.carry(found))
+    assert {(r.key, r.first_seq, r.total) for r in job.results(later).collect()} == {(1, 3, 7)}
+    assert [(r.key, r.rows, r.total) for r in job.carry(later).collect()] == [(2, 2, 10)]
 
 
 def test_pair_monitor_peaks_and_state_lookup(spark, sf_small, tmp_path):
-    use_rocksdb_state(spark)
     source = f"{sf_small}/pair_lines.parquet"
-    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
-    land_in_parts(source, landing, 3, 0, 3)
-    lines = stream_folder(spark, landing, spark.read.parquet(source).schema, max_files=1)
-    pairs = keyed.parse_pairs(lines).where("accepted").select("seq", "key", "value")
-    run_until_done(start_to_parquet(keyed_state.pair_monitor(pairs), out, ckpt))
-    got = rows(spark.read.parquet(out), ["key", "block"])
-    want = rows(keyed.pair_average_peak(spark, sf_small), ["key", "block"])
+    root, got = run_in_cuts(spark, source, tmp_path, key_jobs.pair_peaks(), 3, keyed.parse_pairs)
+    got, want = rows(got, ["key", "block"]), rows(keyed.pair_average_peak(spark, sf_small), ["key", "block"])
     assert len(got) == len(want) > 0
     assert got.equals(want)
-    state = rows(jobs.pair_state_lookup(spark, ckpt), ["key"])
+    state = rows(key_jobs.pair_state(read_carried(spark, root)), ["key"])
     expected = rows(keyed.pair_state_snapshot(spark, sf_small), ["key"])
     assert state.astype("float64").equals(expected.astype("float64"))
+    rejects = spark.read.parquet(f"{root}/quarantine").count()
+    assert rejects == keyed.pair_line_rejects(spark, sf_small).count() > 0
 
 
 @pytest.mark.parametrize("stream_job,batch_job,order", [
@@ -121,22 +139,40 @@ def test_stream_jobs_equal_batch_jobs(spark, sf_small, stream_job, batch_job, or
     assert got.equals(want)
 
 
-def test_hot_pages_stream_emits_closed_windows_once(spark, sf_small, tmp_path):
-    events = access_log.ingest_access_log(spark, sf_small)
-    landing = str(tmp_path / "in")
-    events.select("event_time", "url").write.parquet(landing)
-    result, ckpt = str(tmp_path / "r"), str(tmp_path / "c")
-    src = stream_folder(spark, landing, events.select("event_time", "url").schema)
-    run_until_done(jobs.hot_pages_watermarked(src, result, ckpt))
-    got = spark.read.parquet(result).drop("load", "batch_id")
-    # One micro-batch: nothing is late, and windows up to the watermark have closed.
-    mark = events.agg(F.max("event_time")).first()[0]
-    want = access_log.hot_pages(spark, sf_small).where(
-        F.col("window_end") <= F.lit(mark) - F.expr("INTERVAL 10 SECONDS"))
-    order = ["window_end", "rank"]
-    g, w = rows(got, order), rows(want, order)
-    assert len(g) == len(w) > 0
-    assert g.equals(w)
+@pytest.mark.parametrize("job,whole,order", [
+    (jobs.hot_pages_job(), access_log.hot_pages_replay, ["window_end", "rank"]),
+    (page_windows(newest_before_line, "1 minute", "1 minute"), access_log.watermarked_counts,
+     ["window_start", "url"]),
+], ids=["hot_pages", "page_views"])
+def test_page_windows_come_out_once_whatever_the_cuts(spark, sf_small, tmp_path, job, whole, order):
+    source = f"{sf_small}/access_log_lines.parquet"
+    root, got = run_in_cuts(spark, source, tmp_path, job, 3, access_log.parse_lines)
+    emitted = spark.read.parquet(f"{root}/results")
+    assert emitted.select("window_end", "batch_id").distinct().groupBy("window_end").count().where(
+        "count > 1").isEmpty()
+    got, want = rows(got, order), rows(whole(access_log.ingest_access_log(spark, sf_small)), order)
+    assert len(got) == len(want) > 0
+    assert got[list(want.columns)].equals(want)
+
+
+def test_windows_close_between_landed_files_of_text_lines(spark, tmp_path):
+    landing, root = tmp_path / "in", str(tmp_path / "job")
+    landing.mkdir()
+    # Made-up log lines for the test; the second file repeats a time of the first, too late.
+    days = {
+        "access-20260302-a.log": "1.1.1.1 - - 02/03/2026:10:00:01 +0000 GET /a\nno log line\n"
+                                 "1.1.1.1 - - 02/03/2026:12:00:00 +0000 GET /b\n",
+        "access-20260303-a.log": "1.1.1.2 - - 02/03/2026:10:00:01 +0000 GET /late\n"
+                                 "1.1.1.2 - - 03/03/2026:10:00:00 +0000 GET /c\n",
+    }
+    job = page_windows(newest_before_file, "1 minute", "1 minute")
+    for name, text in days.items():
+        (landing / name).write_text(text)
+        lines = access_log.parse_lines(stream_text_lines(spark, str(landing)))
+        run_until_done(start_carried(lines, root, job))
+    got = {(r.url, r.views) for r in read_results(spark, root, job).collect()}
+    assert got == {("/a", 1), ("/b", 1), ("/c", 1)}
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
 
 
 def test_rolling_word_count_stream_resumes(spark, sf_small, tmp_path):
@@ -182,31 +218,9 @@ def test_message_tail_resumes_without_repeats(spark, sf_small, tmp_path):
     assert keys == table.num_rows
 
 
-def test_watermarked_page_views_stream_emits_closed_windows(spark, sf_small, tmp_path):
-    events = access_log.ingest_access_log(spark, sf_small).select("event_time", "url")
-    landing = str(tmp_path / "in")
-    events.write.parquet(landing)
-    out, ckpt = str(tmp_path / "o"), str(tmp_path / "c")
-    run_until_done(jobs.page_views_watermarked(stream_folder(spark, landing, events.schema), out, ckpt))
-    mark = events.agg(F.max("event_time")).first()[0]
-    want = access_log.tumbling_page_views(spark, sf_small).where(
-        F.col("window_end") <= F.lit(mark) - F.expr("INTERVAL 10 SECONDS"))
-    order = ["window_start", "url"]
-    g, w = rows(spark.read.parquet(out), order), rows(want, order)
-    assert len(g) == len(w) > 0
-    assert g.equals(w)
-
-
-def test_pair_monitor_text_sink(spark, sf_small, tmp_path):
-    use_rocksdb_state(spark)
-    source = f"{sf_small}/pair_lines.parquet"
-    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "c"))
-    land_in_parts(source, landing, 2, 0, 2)
-    lines = stream_folder(spark, landing, spark.read.parquet(source).schema, max_files=1)
-    pairs = keyed.parse_pairs(lines).where("accepted").select("seq", "key", "value")
-    run_until_done(jobs.pair_monitor_to_text(pairs, out, ckpt))
-    got = sorted(r.value for r in spark.read.text(out).collect())
-    want = sorted(f"{r.key},{r.block},{r.last_seq},{r.peak}"
+def test_pair_monitor_text_lines(spark, sf_small):
+    got = sorted(map(tuple, jobs.pair_monitor_text_sink(spark, sf_small).collect()))
+    want = sorted((r.last_seq, f"({r.key},{r.peak})")
                   for r in keyed.pair_average_peak(spark, sf_small).collect())
     assert got == want and got
 

@@ -138,8 +138,26 @@ def sliding_counts(
     windows. A per-window limit that follows then keeps a few rows per window in each task
     before its shuffle, instead of shipping every (window, key) count.
     """
+    panes = pane_counts(df, ts, keys, size, slide, weight, high_water, delay)
+    return pane_windows(panes, keys, size, slide, count_col, by_window)
+
+
+def pane_counts(
+    df: DataFrame, ts: str, keys: Sequence[str], size: str, slide: str,
+    weight: str | None = None, high_water: str | None = None, delay: str = "10 seconds",
+) -> DataFrame:
+    """The first half of `sliding_counts`: `_n` rows per key that count in the windows with
+    index `_first` to `_pane`. Panes of separate inputs may be unioned."""
+    width, step = _check(size, slide)
+    return _panes(df, ts, keys, width, step, weight, high_water, delay)
+
+
+def pane_windows(
+    panes: DataFrame, keys: Sequence[str], size: str, slide: str, count_col: str = "views",
+    by_window: bool = False,
+) -> DataFrame:
+    """The second half of `sliding_counts`: the count of every window and key from panes."""
     width, step = _check(size, slide)
-    panes = _panes(df, ts, keys, width, step, weight, high_water, delay)
     runs = _runs(panes, keys, count_col)
     if by_window:
         runs = runs.repartitionByRange("_j")

@@ -409,3 +409,13 @@ SELECT ip, user_id, min(event_time) AS session_start, max(event_time) AS session
        last(url ORDER BY event_time, seq) AS exit_url
 FROM visits GROUP BY ip, user_id, visit
 """
+
+HOT_PAGES_BY_FILE_SQL = PARSED_LOG_SQL.replace(
+    "SELECT seq, p[1]", "SELECT seq, regexp_extract(file_name, '([^/]{0,15})[^/]*$', 1) AS file, p[1]"
+) + """
+, files AS (SELECT file, max(event_time) AS newest FROM events GROUP BY file),
+marks AS (
+  SELECT file, max(newest) OVER (ORDER BY file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS high_water FROM files
+), marked AS (SELECT * FROM events JOIN marks USING (file))
+""" + _late_windows_sql(5_000_000, 60) + _ranking_sql("views DESC")

@@ -163,7 +163,11 @@ def pair_state(rows: DataFrame) -> DataFrame:
     pending_count (1 when the row count is odd), pending_sum (the open row's value).
     Only each key's row count and its newest three rows are needed, so no row is numbered.
     """
-    tails = key_tail(rows, ["key"], "seq", "value", 3)
+    return tail_state(key_tail(rows, ["key"], "seq", "value", 3))
+
+
+def tail_state(tails: DataFrame) -> DataFrame:
+    """`pair_state` from each key's row count `rows` and its newest rows `tail`."""
     odd = (F.col("rows") % 2) == 1
     newer = F.when(odd, F.col("tail")[1]).otherwise(F.col("tail")[0])
     has_pair = F.col("rows") >= 2
@@ -329,3 +333,17 @@ WITH marked AS (
   SELECT *, sum(restart) OVER (PARTITION BY key ORDER BY seq) AS run FROM marked
 )
 SELECT seq, key, sum(value) OVER (PARTITION BY key, run ORDER BY seq) AS total FROM runs"""
+
+KEY_BURST_TOTALS_SQL = RUNNING_SUM_TTL_SQL[:RUNNING_SUM_TTL_SQL.index("SELECT seq, key, sum")] + """
+SELECT key, min(seq) AS first_seq, max(seq) AS last_seq, arg_min(ts, seq) AS burst_start,
+       arg_max(ts, seq) AS burst_end, count(*) AS rows, sum(value) AS total
+FROM runs GROUP BY key, run"""
+KEY_STATISTICS_SQL = """
+SELECT seq, key, sum(value) OVER w AS total,
+       'Contains：' || string_agg(CAST(value AS VARCHAR), ' and ') OVER w AS text,
+       CASE WHEN count(*) OVER w = 3 THEN sum(value) OVER w / 3.0 END AS first_average,
+       CASE WHEN count(*) OVER w % 3 = 0 THEN sum(value) OVER
+         (PARTITION BY key ORDER BY seq ROWS 2 PRECEDING) / 3.0 END AS block_average
+FROM keyed_values WINDOW w AS (PARTITION BY key ORDER BY seq)"""
+PAIR_MONITOR_TEXT_SQL = f"""
+SELECT last_seq, '(' || key || ',' || peak || ')' AS line FROM ({PAIR_AVERAGE_PEAK_SQL}) peaks"""

@@ -3,18 +3,17 @@
 * `access_log_landing_stream`: parse access-log lines as files land and append the parsed
   rows and the rejects, exactly once per micro-batch (`foreachBatch` writes each batch to
   its own partition with overwrite, so a batch replayed after a failure replaces itself).
-* `resume_running_sum`, `block_average_stream`, `station_running_duration_stream` and the
-  pair monitor: keyed state across micro-batches; stopping and resuming from the
-  checkpoint changes nothing.
+* `resume_running_sum`, `block_average_stream`, `key_statistics_stream`, `key_burst_totals`
+  and the pair monitor: statistics per key that carry one short summary per key from batch to
+  batch; stopping and resuming changes nothing.
+* `pair_state_snapshot`: looks up the pair monitor's saved state.
 * `click_order_match_stream`: the 10-second window join of both topics, with watermarks
   so join state is dropped once no later row can match.
-* `hot_pages_watermarked`: windowed page counts with a 10-second watermark in append mode,
-  each window ranked once, in the micro-batch where it closes.
-* `page_views_watermarked`: one-minute page counts, each window emitted once (append).
-* `rolling_word_counts`: running count of each space token, one row per occurrence.
+* `hot_pages_stream`, `hot_pages_by_file` and `watermarked_page_views`: page views per
+  event-time window, each window emitted once, when it closes; the last ones at the end.
+* `station_running_duration_stream`, `rolling_word_counts`: running totals from stream state.
 * `windowed_word_counts`: lower-cased word counts per 3-second window of arrival time.
 * `tail_messages`: every record of a topic as text lines in a text folder, resumable.
-* `pair_monitor_to_text`: the pair monitor's peaks as text lines.
 """
 
 from __future__ import annotations
@@ -23,11 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.ranking import top_n
 from tidepool.functions.messages import utf8_text
 from tidepool.plans import access_log, calls, keyed, messages, words
 from tidepool.session import scratch_path, use_utc
-from tidepool.streaming import keyed_state
+from tidepool.sources.tables import write_text
+from tidepool.streaming import key_jobs, keyed_state
+from tidepool.streaming.carried import (
+    CarriedJob, read_carried, read_results, run_carried, start_carried,
+)
+from tidepool.streaming.page_windows import newest_before_file, newest_before_line, page_windows
 from tidepool.streaming.runner import (
     load_name, run_to_table, run_until_done, stream_table, use_rocksdb_state,
 )
@@ -72,15 +75,23 @@ def access_log_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, f"{root}/table")
 
 
-def keyed_rows(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    use_rocksdb_state(spark)
-    return stream_table(spark, folder, keyed.VALUES, max_files).select("seq", "key", "value", "ts")
+def keyed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, keyed.VALUES).select("seq", "key", "value", "ts")
 
 
 def resume_running_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Running sum per key as a checkpointed stream (state: the key's total)."""
-    out = keyed_state.running_totals(keyed_rows(spark, folder).select("seq", "key", "value"))
-    return run_to_table(spark, out, "running-sum")
+    """Running sum per key as a stream that can stop and resume."""
+    return run_carried(keyed_rows(spark, folder), "running-sum", key_jobs.running_totals())
+
+
+def key_statistics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total, running text, first-three and block averages of each key, per row."""
+    return run_carried(keyed_rows(spark, folder), "key-statistics", key_jobs.key_statistics())
+
+
+def key_burst_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The total of each burst of a key, ended by two idle seconds."""
+    return run_carried(keyed_rows(spark, folder), "key-bursts", key_jobs.bursts())
 
 
 def station_running_duration_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,40 +107,34 @@ def station_running_duration_stream(spark: SparkSession, folder: str) -> DataFra
 
 
 def block_average_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Averages of complete blocks of three per key, emitted as each third row arrives."""
-    blocks = keyed_state.count_blocks(keyed_rows(spark, folder).select("seq", "key", "value"), 3)
-    averages = blocks.select(
-        "key", "block", "last_seq", (F.col("total") / F.lit(3.0)).alias("average")
-    )
-    return run_to_table(spark, averages, "block-average")
+    """Averages of complete blocks of three per key."""
+    return run_carried(keyed_rows(spark, folder), "block-average", key_jobs.block_averages())
 
 
-def pair_rows(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    use_rocksdb_state(spark)
-    lines = stream_table(spark, folder, keyed.PAIR_LINES, max_files)
-    return keyed.parse_pairs(lines).where("accepted").select("seq", "key", "value")
+def run_pair_monitor(spark: SparkSession, folder: str) -> str:
+    """Run the pair monitor over all pair lines; returns its folder (see `carried`)."""
+    root = scratch_path(spark, "pair-monitor")
+    pairs = keyed.parse_pairs(stream_table(spark, folder, keyed.PAIR_LINES))
+    run_until_done(start_carried(pairs, root, key_jobs.pair_peaks()))
+    return root
 
 
-def pair_state_lookup(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The pair monitor's saved state per key, read from its checkpoint.
+def pair_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair monitor's state per key, looked up in what the job saved."""
+    return key_jobs.pair_state(read_carried(spark, run_pair_monitor(spark, folder)))
 
-    Columns: key, latest_average, pending_count, pending_sum -- the state of the last
-    committed micro-batch, read with Spark's `statestore` source, not recomputed.
-    """
-    latest = spark.read.format("statestore").option("stateVarName", "latest").load(checkpoint)
-    pending = spark.read.format("statestore").option("stateVarName", "pending").load(checkpoint)
-    groups = spark.read.format("statestore").option("stateVarName", "peak_group").load(checkpoint)
-    keys = groups.select(F.col("key.key").alias("key"))
-    return (
-        keys.join(latest.select(F.col("key.key").alias("key"),
-                                F.col("value.average").alias("latest_average")), "key", "left")
-        .join(pending.select(F.col("key.key").alias("key"),
-                             F.col("value.count").alias("pending_count"),
-                             F.col("value.sum").alias("pending_sum")), "key", "left")
-        .select("key", "latest_average",
-                F.coalesce("pending_count", F.lit(0)).cast("long").alias("pending_count"),
-                "pending_sum")
-    )
+
+def peak_lines(peaks: DataFrame) -> DataFrame:
+    """Pair-average peaks as text: last_seq and `(key,peak)`."""
+    return peaks.select("last_seq", F.format_string("(%d,%d)", "key", "peak").alias("line"))
+
+
+def pair_monitor_text_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair monitor's peaks, also written as text lines to `text` in the job's folder."""
+    root = run_pair_monitor(spark, folder)
+    lines = peak_lines(read_results(spark, root, key_jobs.pair_peaks()))
+    write_text(lines, "line", f"{root}/text")
+    return lines
 
 
 def click_order_match_stream(
@@ -172,40 +177,32 @@ def click_order_match_stream(
     return run_to_table(spark, out, "click-order-join")
 
 
-def hot_pages_watermarked(
-    events: DataFrame, result: str, checkpoint: str, n: int = 5, available_now: bool = True,
-    size: str = "5 minutes", slide: str = "5 seconds", delay: str = "10 seconds",
-) -> StreamingQuery:
-    """Start hot pages over a stream of parsed events (event_time, url).
+def log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    lines = stream_table(spark, folder, access_log.TABLE).select("seq", "file_name", "line")
+    return access_log.parse_lines(lines)
 
-    Counts per window and url are kept in state until the watermark (largest event time
-    seen minus `delay`) passes the window end; append mode then emits each window once and
-    `foreachBatch` ranks the windows closed in that micro-batch into `result`.
-    """
-    load = load_name(checkpoint)
-    counts = (
-        events.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size, slide), "url")
-        .agg(F.count(F.lit(1)).alias("views"))
+
+def hot_pages_job(arrival=newest_before_line) -> CarriedJob:
+    """The five most viewed urls of every 5-minute window sliding by 5 seconds."""
+    return page_windows(
+        arrival, "5 minutes", "5 seconds", rank=lambda counts: access_log.rank_windows(counts, 5)
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "url", "views",
-        )
-        ranked = top_n(closed, ["window_end"], [F.col("views").desc(), F.col("url").asc()], n)
-        ranked.select("window_start", "window_end", "rank", "url", "views").write.mode(
-            "overwrite"
-        ).parquet(f"{result}/{load}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="5 seconds"
-    )
-    return writer.start()
+def hot_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot pages over the log in arrival order, late rows left out of closed windows."""
+    return run_carried(log_rows(spark, folder), "hot-pages", hot_pages_job())
+
+
+def hot_pages_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot pages over daily log files as they land; windows close between files."""
+    return run_carried(log_rows(spark, folder), "hot-pages-files", hot_pages_job(newest_before_file))
+
+
+def watermarked_page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute page counts, rows left out that arrive after their window closed."""
+    job = page_windows(newest_before_line, "1 minute", "1 minute")
+    return run_carried(log_rows(spark, folder), "page-views", job)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -215,23 +212,6 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def page_views_watermarked(
-    events: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-    size: str = "1 minute", delay: str = "10 seconds",
-) -> StreamingQuery:
-    """Start one-minute url counts over parsed events; each closed window is written once."""
-    counts = (
-        events.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size), "url")
-        .agg(F.count(F.lit(1)).alias("views"))
-        .select(F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"), "url", "views")
-    )
-    writer = counts.writeStream.format("parquet").outputMode("append").option(
-        "path", path).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
-
-
 def windowed_word_counts(
     lines: DataFrame, path: str, checkpoint: str, available_now: bool = True,
     size: str = "3 seconds", delay: str = "0 seconds",
@@ -275,14 +255,3 @@ def tail_messages(
     writer = records.select(line.alias("value")).writeStream.format("text").option(
         "path", path).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
-
-
-def pair_monitor_to_text(
-    pairs: DataFrame, path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Run the pair monitor and write each peak as a text line `key,block,last_seq,peak`."""
-    peaks = keyed_state.pair_monitor(pairs)
-    line = F.concat_ws(",", *[F.col(c).cast("string") for c in ("key", "block", "last_seq", "peak")])
-    writer = peaks.select(line.alias("value")).writeStream.format("text").option(
-        "path", path).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)

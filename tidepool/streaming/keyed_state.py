@@ -7,9 +7,6 @@ is "None": every row is taken, however late, as the keyed statistics require.
 Processors:
 * `RunningTotal`: running sum after every row; with `ttl_seconds`, the sum restarts when a
   row comes that long or longer (event time) after the key's previous row.
-* `CountBlocks`: complete blocks of n rows: block number, last seq, sum and maximum.
-* `PairMonitor`: integer averages of consecutive pairs and the larger of each two
-  consecutive averages; keeps the latest average and the open pair as queryable state.
 
 A key's rows of one micro-batch are processed by one task, so the size of a micro-batch
 (`maxFilesPerTrigger`) bounds the work a hot key puts on a single task.
@@ -73,79 +70,6 @@ class RunningTotal(StatefulProcessor):
         pass
 
 
-class CountBlocks(StatefulProcessor):
-    def __init__(self, n: int):
-        self.n = n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "open_block", "block long, count long, total long, peak long"
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows)
-        block, count, total, peak = self.state.get() if self.state.exists() else (0, 0, 0, None)
-        out = []
-        for seq, value in zip(pdf["seq"].tolist(), pdf["value"].tolist()):
-            count += 1
-            total = _checked(total + int(value))
-            peak = value if peak is None else max(peak, value)
-            if count == self.n:
-                out.append((key[0], block, seq, total, peak))
-                block, count, total, peak = block + 1, 0, 0, None
-        self.state.update((block, count, total, peak))
-        yield pd.DataFrame(out, columns=["key", "block", "last_seq", "total", "peak"])
-
-    def close(self) -> None:
-        pass
-
-
-class PairMonitor(StatefulProcessor):
-    """Pair averages, peaks of two averages, and the monitor's queryable state."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", "seq long, average long")
-        self.pending = handle.getValueState("pending", "count long, sum long, seq long")
-        self.groups = handle.getValueState(
-            "peak_group", "next_pair long, open_average long"
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows)
-        count, total, _ = self.pending.get() if self.pending.exists() else (0, 0, None)
-        next_pair, open_avg = self.groups.get() if self.groups.exists() else (0, None)
-        latest = self.latest.get() if self.latest.exists() else None
-        out = []
-        last_seq = None
-        for seq, value in zip(pdf["seq"].tolist(), pdf["value"].tolist()):
-            count, total, last_seq = count + 1, total + int(value), seq
-            if count == 2:
-                average = _truncated_half(total)
-                latest = (seq, average)
-                if next_pair % 2 == 1:
-                    out.append((key[0], next_pair // 2, seq, max(open_avg, average)))
-                    open_avg = None
-                else:
-                    open_avg = average
-                next_pair, count, total = next_pair + 1, 0, 0
-        if latest is not None:
-            self.latest.update(latest)
-        if count:
-            self.pending.update((count, total, last_seq))
-        else:
-            self.pending.clear()
-        self.groups.update((next_pair, open_avg))
-        yield pd.DataFrame(out, columns=["key", "block", "last_seq", "peak"])
-
-    def close(self) -> None:
-        pass
-
-
-def _truncated_half(total: int) -> int:
-    q = abs(total) // 2
-    return q if total >= 0 else -q
-
-
 def running_totals(
     rows: DataFrame, ttl_seconds: float | None = None, key: str = "key",
     passthrough: tuple[str, ...] = (),
@@ -176,23 +100,3 @@ def running_counts(occurrences: DataFrame, key: str) -> DataFrame:
         timeMode="None",
     )
     return counted.select("seq", "pos", F.col("key").alias(key), F.col("total").alias("count"))
-
-
-def count_blocks(rows: DataFrame, n: int) -> DataFrame:
-    """Stream of complete blocks of n rows per key: key, block, last_seq, total, peak."""
-    return rows.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=CountBlocks(n),
-        outputStructType="key long, block long, last_seq long, total long, peak long",
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def pair_monitor(pairs: DataFrame) -> DataFrame:
-    """Stream of pair-average peaks: key, block, last_seq, peak."""
-    return pairs.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=PairMonitor(),
-        outputStructType="key long, block long, last_seq long, peak long",
-        outputMode="Append",
-        timeMode="None",
-    )

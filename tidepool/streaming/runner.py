@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.session import scratch_path, use_utc
@@ -34,6 +35,18 @@ def stream_folder(
     return reader.parquet(path)
 
 
+def stream_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the lines of text files that land in a folder: seq, file_name, line.
+
+    `seq` is null: text files carry no arrival order across files.
+    """
+    lines = spark.readStream.text(path)
+    return lines.select(
+        F.lit(None).cast("long").alias("seq"), F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None):
     """Stream one table of `folder`, a Parquet file or a folder of them."""
     use_utc(spark)
