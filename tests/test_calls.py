@@ -10,6 +10,7 @@ CASES = [
     ("station_call_totals", job.STATION_CALL_TOTALS_SQL),
     ("station_running_duration", job.STATION_RUNNING_DURATION_SQL),
     ("station_hourly_success", job.STATION_HOURLY_SUCCESS_SQL),
+    ("station_peak_calls", job.STATION_PEAK_CALLS_SQL),
     ("call_detail_upsert", job.CALL_DETAIL_UPSERT_SQL),
     ("ship_call_log_to_kafka", job.SHIP_CALL_LOG_TO_KAFKA_SQL),
 ]
@@ -43,3 +44,14 @@ def test_load_writes_three_tables_and_rerun_adds_nothing(spark, sf_small, tmp_pa
     assert first[0] + first[2] == lines.count()
     detail = spark.read.parquet(paths[0])
     assert detail.select("id").distinct().count() == first[0]
+
+
+def test_a_call_that_ends_as_another_starts_is_not_in_progress(spark):
+    # Made-up calls for the test: 0-10 s, 5-15 s, 10-11 s and a failed one.
+    details = spark.createDataFrame(
+        [("a", "success", 0, 10), ("a", "success", 5000, 10), ("a", "success", 10000, 1),
+         ("a", "fail", 5000, 10)],
+        "sid string, call_type string, call_time long, duration int",
+    )
+    row = job.peak_calls(details).first()
+    assert (row.calls, row.peak_calls, row.peak_at.second) == (3, 2, 5)

@@ -12,6 +12,7 @@ CASES = [
     ("kafka_message_tail", job.KAFKA_MESSAGE_TAIL_SQL),
     ("order_messages_since", job.ORDER_MESSAGES_SINCE_SQL),
     ("click_order_match", job.CLICK_ORDER_MATCH_SQL),
+    ("click_order_match_closed", job.CLICK_ORDER_MATCH_CLOSED_SQL),
     ("click_order_outer_match", job.CLICK_ORDER_OUTER_MATCH_SQL),
     ("click_to_order_interval", job.CLICK_TO_ORDER_INTERVAL_SQL),
     ("merchandise_hourly_activity", job.MERCHANDISE_HOURLY_ACTIVITY_SQL),
