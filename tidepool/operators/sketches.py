@@ -9,8 +9,7 @@ shuffle, at most `counters` rows per partition and group -- and the top items pe
 ranked by `WindowGroupLimit`. Every estimate is at most the true count and at least the true
 count minus T / (counters + 1), T being the group's row count.
 
-Distinct counts use Spark's HyperLogLog++ (`approx_count_distinct`), whose partial sketches
-merge before the shuffle.
+`distinct_counts` is exact: most groups are so small that a sketch would cost more.
 """
 
 from __future__ import annotations
@@ -68,37 +67,9 @@ def heavy_hitters(
     return top_n(merged, groups, [F.col(count_col).desc(), F.col(item).asc()], top, rank_col)
 
 
-def approx_distinct(col: str, relative_error: float = 0.01):
-    """HyperLogLog++ distinct count of `col` with the given relative standard deviation."""
-    return F.approx_count_distinct(col, rsd=relative_error)
-
-
-def distinct_counts(
-    df: DataFrame, groups: Sequence[str], col: str, out: str,
-    relative_error: float = 0.01, exact_below: int | None = 2000,
-) -> DataFrame:
-    """Distinct values of `col` per group: HyperLogLog++ for large groups, exact for small.
-
-    Spark's HyperLogLog++ has no sparse mode, so two values of a tiny group can share a
-    register and an 11-value group may read 10. Groups whose estimate is under
-    `exact_below` are therefore counted exactly, by de-duplicating (group, value) pairs of
-    those groups only: at most `exact_below` rows per group, which is also cheaper than
-    shipping a dense sketch for a group of a few values. With `exact_below=None` every
-    group is counted exactly by de-duplication.
-    """
-    groups = list(groups)
-    if exact_below is None:
-        return (
-            df.select(*groups, col).distinct()
-            .groupBy(*groups).agg(F.count(F.col(col)).alias(out))
-        )
-    estimates = df.groupBy(*groups).agg(approx_distinct(col, relative_error).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(*groups)
-    exact = (
-        df.select(*groups, col).join(small, groups, "left_semi")
-        .groupBy(*groups, col).agg(F.lit(1).alias("_one"))
-        .groupBy(*groups).agg(F.count(F.col(col)).alias("_exact"))
-    )
-    return estimates.join(exact, groups, "left").select(
-        *groups, F.coalesce("_exact", "_est").alias(out)
+def distinct_counts(df: DataFrame, groups: Sequence[str], col: str, out: str) -> DataFrame:
+    """Distinct values of `col` per group, counted by de-duplicating (group, value) pairs."""
+    return (
+        df.select(*groups, col).distinct()
+        .groupBy(*groups).agg(F.count(F.col(col)).alias(out))
     )

@@ -135,7 +135,8 @@ def messages_since(records: DataFrame, start: dt.datetime) -> DataFrame:
     begin = records.where(F.col("timestamp") >= F.lit(start)).groupBy("partition").agg(
         F.min("offset").alias("_begin")
     )
-    return records.join(begin, "partition").where(F.col("offset") >= F.col("_begin")).select(
+    # One row per partition of the topic, so it is small enough for every task.
+    return records.join(F.broadcast(begin), "partition").where(F.col("offset") >= F.col("_begin")).select(
         *RECORD, utf8_text(F.col("value")).alias("text")
     )
 
