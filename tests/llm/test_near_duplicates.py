@@ -107,3 +107,18 @@ def test_moved_blocks_are_found(order):
     ]
     covered = {at for b in aligned_blocks(shared, 40) for at in range(b["first"], b["last"] + 1)}
     assert covered == set(range(2 * len(order)))
+
+
+def numbered(name, count):
+    return " ".join(f"{name}{i}" for i in range(count))
+
+
+def texts_without_repeats(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    return [r["text"] for r in remove_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_a_passage_goes_even_if_its_lines_were_seen_apart_before(spark):
+    lines = [numbered(name, 9) for name in "abcdef"]
+    texts = ["\n".join(x) for x in (lines[:3], lines[3:], lines, ["own", *lines, "end"])]
+    assert texts_without_repeats(spark, texts) == [*texts[:3], "own\nend"]
