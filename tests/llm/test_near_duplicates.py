@@ -122,3 +122,9 @@ def test_a_passage_goes_even_if_its_lines_were_seen_apart_before(spark):
     lines = [numbered(name, 9) for name in "abcdef"]
     texts = ["\n".join(x) for x in (lines[:3], lines[3:], lines, ["own", *lines, "end"])]
     assert texts_without_repeats(spark, texts) == [*texts[:3], "own\nend"]
+
+
+def test_a_line_that_comes_again_does_not_break_a_passage(spark):
+    refrain = [line for name in "abcdef" for line in (numbered(name, 9), "la la")]
+    texts = ["\n".join(refrain), "\n".join(["own", *refrain, "end"])]
+    assert texts_without_repeats(spark, texts) == [texts[0], "own\nend"]
