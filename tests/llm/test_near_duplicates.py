@@ -128,3 +128,12 @@ def test_a_line_that_comes_again_does_not_break_a_passage(spark):
     refrain = [line for name in "abcdef" for line in (numbered(name, 9), "la la")]
     texts = ["\n".join(refrain), "\n".join(["own", *refrain, "end"])]
     assert texts_without_repeats(spark, texts) == [texts[0], "own\nend"]
+
+
+def test_a_passage_within_a_line_is_found(spark):
+    passage = numbered("p", 60)
+    texts = [f"{numbered('x', 25)} {passage} {numbered('y', 25)}", f"{numbered('u', 12)} {passage} {numbered('v', 12)}"]
+    first, second = texts_without_repeats(spark, texts)
+    assert first == texts[0]
+    assert second.startswith(numbered("u", 12) + " ") and second.endswith(" " + numbered("v", 12))
+    assert len(second.split()) <= 24 + 30 and "  " not in second

@@ -20,7 +20,7 @@ LEAST_WORDS = 30
 #: Of so many words in a row within a line, at least one starts a window.
 REACH = 20
 #: Bytes of text that are cut into windows at a time; a longer text is taken alone.
-CHUNK = 1 << 22
+CHUNK = 1 << 18
 WINDOWS = "array<struct<line:bigint,at:int,span:int>>"
 BLOCKS = "array<struct<first:int,last:int,source_id:bigint>>"
 CUT = "text string, blocks array<struct<first:int,last:int,source_id:bigint,start:int,length:int>>"
@@ -44,9 +44,12 @@ def window_words(data: bytes, starts: np.ndarray, words: int) -> tuple[np.ndarra
     count = len(begin)
     if count < words:
         return begin[:0], end[:0], begin[:0]
-    owner = np.searchsorted(starts, begin, "right") - 1
-    line = np.searchsorted(np.flatnonzero(text == 10), begin) + owner  # each text starts a line
-    leads = np.append(True, line[1:] != line[:-1])
+    # Each text starts a line, and so does the word after a line break.
+    leads = np.zeros(count + 1, bool)
+    leads[np.searchsorted(begin, starts)] = True
+    leads[np.searchsorted(begin, np.flatnonzero(text == 10))] = True
+    leads = leads[:count]
+    line = np.cumsum(leads)
     chosen = leads.copy()
     if count >= REACH:
         # The smallest hash of each REACH words; the low bits say which word has it.
@@ -63,8 +66,10 @@ def window_words(data: bytes, starts: np.ndarray, words: int) -> tuple[np.ndarra
     ends = np.flatnonzero(np.append(leads[1:], True)) - words + 1
     chosen[ends[ends >= 0]] = True
     at = np.flatnonzero(chosen[:count - words + 1])
-    at = at[owner[at] == owner[at + words - 1]]
-    return begin[at], end[at + words - 1], owner[at]
+    begin, end = begin[at], end[at + words - 1]
+    owner = np.searchsorted(starts, begin, "right") - 1
+    whole = end <= np.append(starts[1:], len(text))[owner]
+    return begin[whole], end[whole], owner[whole]
 
 
 def text_windows(texts: pa.Array, words: int) -> pa.Array:
