@@ -5,6 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
+
+SENTENCE_END = re.compile(rb"[.,;:!?\n\x0b\f\r]")
+
 
 def blocks[T: (str, bytes)](text: T, gap: re.Pattern[T], width: int = 1 << 20) -> Iterator[T]:
     """`text` in pieces of at least `width` characters, each cut before a match of `gap`."""
@@ -14,3 +18,24 @@ def blocks[T: (str, bytes)](text: T, gap: re.Pattern[T], width: int = 1 << 20) -
         end = found.start() if found else len(text)
         yield text[start:end]
         start = end
+
+
+def batches_by_key(
+    keys: pa.Array, texts: pa.Array, width: int = 1 << 24
+) -> Iterator[tuple[str, bytes]]:
+    """The texts of each key, a line each and up to about `width` bytes at a time.
+
+    A longer text is cut at line breaks and other ends of sentences.
+    """
+    waiting: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
+    for key, text in zip(keys, texts):
+        for part in blocks(text.as_buffer().to_pybytes(), SENTENCE_END, width):
+            name = key.as_py()
+            waiting.setdefault(name, []).append(part)
+            sizes[name] = sizes.get(name, 0) + len(part)
+            if sizes[name] >= width:
+                yield name, b"\n".join(waiting.pop(name))
+                del sizes[name]
+    for name, parts in waiting.items():
+        yield name, b"\n".join(parts)
