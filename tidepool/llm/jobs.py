@@ -12,6 +12,7 @@ from tidepool.llm.line_dedup import remove_repeated_passages
 from tidepool.llm.mixing import mix_sources
 from tidepool.llm.nearest import nearest_vectors
 from tidepool.llm.packing import pack_documents
+from tidepool.llm.phrases import find_phrases
 from tidepool.llm.secrets import find_secrets
 from tidepool.llm.simhash import near_duplicate_groups
 from tidepool.llm.toxicity import fit_toxicity, score_toxicity
@@ -102,3 +103,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), score.alias("score"),
         (score >= TOXIC_FROM).cast("int").alias("predicted"), "toxicity.evidence",
     )
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = find_phrases(read_table(spark, folder, "documents", ["text", "lang"]))
+    return found.withColumnRenamed("language", "lang")
