@@ -9,6 +9,7 @@ from tidepool.llm import warc
 from tidepool.llm.chats import render_conversations
 from tidepool.llm.inner_product import top_inner_products
 from tidepool.llm.line_dedup import remove_repeated_passages
+from tidepool.llm.main_text import extract_articles
 from tidepool.llm.mixing import mix_sources
 from tidepool.llm.nearest import nearest_vectors
 from tidepool.llm.packing import pack_documents
@@ -109,3 +110,9 @@ def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     found = find_phrases(read_table(spark, folder, "documents", ["text", "lang"]))
     return found.withColumnRenamed("language", "lang")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and the like."""
+    found = extract_articles(read_table(spark, folder, "pages", ["page_id", "url", "html"]))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

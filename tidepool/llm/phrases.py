@@ -27,7 +27,8 @@ LONGEST = 4
 GROUP = 1 << 20
 #: Size of the bitmaps that tell rare from frequent; they stay this large for any input.
 BITS = 1 << 26
-LEAF = "language string, w1 string, w2 string, w3 string, w4 string, n bigint, group bigint, whole boolean"
+#: Pairs of words that are counted at a time.
+PAIRS = 1 << 21
 _BREAKS = b".,;:!?\n\x0b\f\r"
 _GAPS = _BREAKS + b" \t"
 #: 0 for a byte of a word, 1 for a blank, 2 for a break.
@@ -53,8 +54,12 @@ def read_words(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, words.indices.to_numpy(), goes_on[:-1]
 
 
+def word_hash(word: str, language: str) -> int:
+    return xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(language))
+
+
 def word_hashes(words: pa.Array, language: str) -> np.ndarray:
-    seed = xxhash.xxh3_64_intdigest(language)
+    seed = xxhash.xxh32_intdigest(language)
     return np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.to_pylist()], np.uint64)
 
 
@@ -104,8 +109,11 @@ def subtree(leaves: pa.Table, least: int) -> pa.Table:
     A phrase of suffixes that are spread over groups (`whole` is false) comes with the part of
     its total that lies here, however small.
     """
-    names = ["language", "w1", "w2", "w3", "w4"]
-    codes = [pc.fill_null(leaves[c].combine_chunks().dictionary_encode().indices, -1).to_numpy() for c in names]
+    words = pc.split_pattern(leaves["phrase"].combine_chunks(), " ")
+    places, lengths = words.offsets.to_numpy()[:-1], pc.list_value_length(words).to_numpy()
+    flat = np.append(words.flatten().dictionary_encode().indices.to_numpy(), -1)
+    codes = [leaves["language"].combine_chunks().dictionary_encode().indices.to_numpy()]
+    codes += [flat[np.where(lengths > i, places + i, -1)] for i in range(LONGEST)]
     order = np.lexsort(codes[::-1])
     counts, whole = leaves["n"].to_numpy()[order], leaves["whole"].to_numpy()[order]
     changes = np.zeros(len(order), bool)
@@ -119,15 +127,37 @@ def subtree(leaves: pa.Table, least: int) -> pa.Table:
         start = np.flatnonzero(changes)
         total = np.add.reduceat(counts, start)
         kept = (sorted_codes[start] >= 0) & ((total >= least) | ~whole[start])
-        rows = leaves.take(order[start[kept]])
-        phrase = pc.binary_join_element_wise(*(rows[c] for c in names[1:depth + 1]), " ")
+        rows = order[start[kept]]
+        first = pc.list_slice(words.take(rows), 0, depth)
         found.append(pa.table({
-            "language": rows["language"], "phrase": phrase,
-            "words": np.full(len(phrase), depth, np.int32), "n": total[kept],
+            "language": leaves["language"].take(rows), "phrase": pc.binary_join(first, " "),
+            "words": np.full(len(rows), depth, np.int32), "n": total[kept],
         }))
     return pa.concat_tables(found)
 
 
+def pair_blocks(hashes: np.ndarray, ranges: int) -> dict:
+    """Distinct pairs and their counts, a row for each range of their hashes.
+
+    Of a hash, the range and the low 32 bits are kept.
+    """
+    pairs, counts = np.unique(hashes, return_counts=True)
+    owner = ((pairs >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    edges = np.append(np.searchsorted(owner, np.arange(ranges)), len(owner)).astype(np.int32)
+    low = (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+    return {
+        "range": np.arange(ranges), "pairs": pa.ListArray.from_arrays(edges, low),
+        "counts": pa.ListArray.from_arrays(edges, counts.astype(np.int32)),
+    }
+
+
+def frequent_pairs(blocks: pa.Table, least: int) -> pa.Table:
+    """The low bits and totals of the pairs of one range that come at least `least` times."""
+    pairs, at = np.unique(pc.list_flatten(blocks["pairs"]).to_numpy(), return_inverse=True)
+    totals = np.bincount(at, pc.list_flatten(blocks["counts"]).to_numpy(), len(pairs)).astype(np.int64)
+    return pa.table({"hash": pairs[totals >= least].astype(np.int64), "n": totals[totals >= least]})
+
+
 def _from_words(
     texts: DataFrame, schema: str, read: Callable[[str, pa.Array, np.ndarray, np.ndarray], dict]
 ) -> DataFrame:
@@ -148,33 +178,39 @@ def _phrase_counts(texts: DataFrame, least: int, group: int) -> tuple[DataFrame,
     def each_word(language: str, words: pa.Array, codes: np.ndarray, _) -> dict:
         return {
             "language": pa.repeat(language, len(words)), "phrase": words.cast(pa.string()),
-            "hash": word_hashes(words, language).view(np.int64), "n": np.bincount(codes, minlength=len(words)),
+            "n": np.bincount(codes, minlength=len(words)),
         }
 
+    @F.arrow_udf("bigint")
+    def hashed(languages: pa.Array, words: pa.Array) -> pa.Array:
+        pairs = zip(languages.to_pylist(), words.to_pylist())
+        return pa.array(np.array([word_hash(w, lang) for lang, w in pairs], np.uint64).view(np.int64))
+
     words = saved(
-        _from_words(texts, "language string, phrase string, hash bigint, n bigint", each_word)
-        .groupBy("language", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"))
+        _from_words(texts, "language string, phrase string, n bigint", each_word)
+        .groupBy("language", "phrase").agg(F.sum("n").alias("n"))
     )
-    frequent = spark.sparkContext.broadcast(hash_bitmap(words.where(F.col("n") >= least)))
+    known = words.where(F.col("n") >= least).select("n", hashed("language", "phrase").alias("hash"))
+    frequent = spark.sparkContext.broadcast(hash_bitmap(known))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    ranges = total // PAIRS + 1
 
     def each_pair(language: str, words: pa.Array, codes: np.ndarray, goes_on: np.ndarray) -> dict:
         hashes = word_hashes(words, language)
         used = is_set(frequent.value, hashes)[codes]
         at = np.flatnonzero(goes_on[:-1] & used[:-1] & used[1:])
-        pairs, counts = np.unique(pair_hashes(hashes[codes[at]], hashes[codes[at + 1]]), return_counts=True)
-        return {"hash": pairs.view(np.int64), "n": counts}
+        return pair_blocks(pair_hashes(hashes[codes[at]], hashes[codes[at + 1]]), ranges)
 
     pairs = saved(
-        _from_words(texts, "hash bigint, n bigint", each_pair).groupBy("hash").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
+        _from_words(texts, "range bigint, pairs array<int>, counts array<int>", each_pair)
+        .groupBy("range").applyInArrow(lambda blocks: frequent_pairs(blocks, least), "hash bigint, n bigint")
     )
     together = spark.sparkContext.broadcast(hash_bitmap(pairs))
     # Prefixes with too many suffixes for one group are made longer by a word.
     large = F.col("n") > group
     crowded = spark.sparkContext.broadcast(hash_bitmap(
-        words.where(large).select("hash").unionByName(pairs.where(large).select("hash"))
+        known.where(large).select("hash").unionByName(pairs.where(large).select("hash"))
     ))
-    total = words.agg(F.sum("n")).first()[0] or 0
     groups = 2 * total // group + 1
 
     def each_suffix(language: str, words: pa.Array, codes: np.ndarray, goes_on: np.ndarray) -> dict:
@@ -186,10 +222,9 @@ def _phrase_counts(texts: DataFrame, least: int, group: int) -> tuple[DataFrame,
         third = second & linked[1:-1]
         depth = 1 + second.astype(np.int8) + third + (third & linked[2:])
         at, counts = suffix_counts(codes, depth)
-        columns = {}
-        for i in range(LONGEST):
-            taken = codes[np.minimum(at + i, len(codes) - 1)]
-            columns[f"w{i + 1}"] = words.take(pa.array(taken, mask=depth[at] <= i)).cast(pa.string())
+        taken = np.minimum(at[:, None] + np.arange(LONGEST), len(codes) - 1)[np.arange(LONGEST) < depth[at][:, None]]
+        offsets = np.append(0, np.cumsum(depth[at])).astype(np.int32)
+        phrase = pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(codes[taken]).cast(pa.string())), " ")
         prefix = own[at]
         longer = is_set(crowded.value, prefix)
         prefix = np.where(longer, pair[at], prefix)
@@ -198,11 +233,13 @@ def _phrase_counts(texts: DataFrame, least: int, group: int) -> tuple[DataFrame,
         fourth_word = own[np.minimum(at + 3, len(own) - 1)]
         prefix = np.where(spread, pair_hashes(pair_hashes(prefix, third_word), fourth_word), prefix)
         return {
-            "language": pa.repeat(language, len(at)), **columns, "n": counts,
+            "language": pa.repeat(language, len(at)), "phrase": phrase, "n": counts,
             "group": (prefix % np.uint64(groups)).astype(np.int64), "whole": ~spread,
         }
 
-    leaves = _from_words(texts, LEAF, each_suffix)
+    leaves = _from_words(
+        texts, "language string, phrase string, n bigint, group bigint, whole boolean", each_suffix
+    )
     phrases = leaves.groupBy("group").applyInArrow(
         lambda table: subtree(table, least), "language string, phrase string, words int, n bigint"
     ).groupBy("language", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

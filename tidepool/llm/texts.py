@@ -21,7 +21,7 @@ def blocks[T: (str, bytes)](text: T, gap: re.Pattern[T], width: int = 1 << 20) -
 
 
 def batches_by_key(
-    keys: pa.Array, texts: pa.Array, width: int = 1 << 24
+    keys: pa.Array, texts: pa.Array, width: int = 1 << 23
 ) -> Iterator[tuple[str, bytes]]:
     """The texts of each key, a line each and up to about `width` bytes at a time.
 
