@@ -1,10 +1,12 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidepool.llm import simhash
 from tidepool.llm.components import connected_components
 from tidepool.llm.line_dedup import remove_repeated_passages
+from tidepool.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, _kept_id long"
 
@@ -65,7 +67,7 @@ def test_one_document_of_each_group_stays(spark):
     groups = simhash.near_duplicate_groups(docs).collect()
     assert len(groups) == len(rows)
     assert {r["component_id"] for r in groups} == {2, 7, None}
-    kept = simhash.keep_one_per_group(docs.drop("_kept_id").withColumnRenamed("text", "text"))
+    kept = simhash.keep_one_per_group(docs)
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect() if r["text"]) == [
         (0, "alone among all of these"), (2, "The same  words here"),
     ]
@@ -137,3 +139,30 @@ def test_a_passage_within_a_line_is_found(spark):
     assert first == texts[0]
     assert second.startswith(numbered("u", 12) + " ") and second.endswith(" " + numbered("v", 12))
     assert len(second.split()) <= 24 + 30 and "  " not in second
+
+
+CLASHING = (
+    "id key row line source at span _kept_id _kept_key _copy _blocks _cut _source _rows _turn _order _group _first "
+    "cut blocks repeated kept_id copy group component_id"
+).split()
+
+
+@pytest.mark.parametrize("step", [simhash.keep_one_per_group, remove_repeated_passages, mix_sources])
+def test_columns_of_any_name_come_back_unchanged(spark, step):
+    own = {"doc_id": "long", "text": "string", **dict.fromkeys(CLASHING, "int")}
+    own["source"] = "string"
+    values = {1: numbered("a", 40), 2: numbered("b", 40)}
+    rows = [tuple({"doc_id": i, "text": t, "source": "s"}.get(c, i * 100 + n) for n, c in enumerate(own)) for i, t in values.items()]
+    docs = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in own.items()))
+    found = step(docs)
+    assert {tuple(r) for r in found.select(*own).collect()} == set(rows)
+    assert found.columns[:len(own)] == list(own)
+    again = step(found)
+    assert again.columns == found.columns
+
+
+def test_a_very_common_window_is_cut_everywhere_but_once(spark):
+    notice = numbered("n", 40)
+    texts = [f"{numbered(f'd{i}x', 5)}\n{notice}" for i in range(60)]
+    got = texts_without_repeats(spark, texts)
+    assert got == [texts[0], *(t.split("\n")[0] for t in texts[1:])]

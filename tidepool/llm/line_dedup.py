@@ -16,9 +16,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.texts import packed, unpacked, use_small_batches
+from tidepool.session import saved
+
 LEAST_WORDS = 30
 #: Of so many words in a row within a line, at least one starts a window.
 REACH = 20
+#: Windows that are more than one in so many are looked up apart from the others.
+COMMON = 10_000
 #: Bytes of text that are cut into windows at a time; a longer text is taken alone.
 CHUNK = 1 << 18
 WINDOWS = "array<struct<line:bigint,at:int,span:int>>"
@@ -173,7 +178,8 @@ def remove_repeated_passages(
     first and last line, counted from 0, the id of the document that keeps it, and its start and
     length in characters; null where nothing was removed. All rows and other columns stay. A
     text that was repeated as a whole becomes empty; rows that repeat id and text count as one
-    document and stay alike; null texts stay null.
+    document and stay alike; null texts stay null; an empty table gives an empty table. A column
+    called removed_blocks is replaced.
     """
 
     @F.arrow_udf(WINDOWS)
@@ -196,15 +202,27 @@ def remove_repeated_passages(
         ])
         return pa.array(done, pa.struct([("text", pa.string()), ("blocks", pa.list_(block))]))
 
+    use_small_batches(docs)
+    text = docs[text_column]
     lines = docs.select(
-        docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("key"),
-        windows(docs[text_column]).alias("windows"),
+        docs[id_column].alias("id"), F.xxhash64(text).alias("key"), windows(text).alias("windows"),
     ).select("id", "key", F.inline("windows"))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "at")
-    first = (
-        lines.groupBy("line").agg(F.min(place).alias("source"), F.count("*").alias("times"))
-        .where("times > 1").select("line", "source")
+    first = saved(
+        lines.groupBy("line").agg(F.min(place).alias("source"), F.count("*").alias("times")).where("times > 1")
     )
+    # Windows that make up a COMMON part of all would each burden one task. There can't be more
+    # than COMMON of them, so every task can hold them.
+    total = first.agg(F.sum("times")).first()[0] or 0
+    common = F.col("times") * COMMON > total
+    known = first.where(common).select("line", F.col("source").alias("known"))
+    rest = first.where(~common).select(F.col("line").alias("rare_line"), F.col("source").alias("rare"))
+    rows = lines.join(F.broadcast(known), "line", "left")
+    # A known window needs no partner and goes anywhere.
+    address = F.when(F.col("known").isNull(), F.col("line")).otherwise(F.xxhash64("id", "key", "at"))
+    pointed = rows.withColumn("address", address).join(
+        rest, (F.col("address") == F.col("rare_line")) & F.col("known").isNull(), "left"
+    ).withColumn("source", F.coalesce("known", "rare")).where("source is not null")
     source = F.col("source")
     later = ~(F.col("id").eqNullSafe(source["id"]) & (F.col("key") == source["key"]))
     seen = F.struct(
@@ -213,15 +231,16 @@ def remove_repeated_passages(
     )
     # The windows of one document come together here, as they do in its text.
     removed = (
-        lines.join(first, "line").where(later).groupBy("id", "key").agg(F.collect_set(seen).alias("shared"))
-        .select(F.col("id").alias("_id"), F.col("key").alias("_key"), blocks("shared").alias("_blocks"))
-    )
-    same = docs[id_column].eqNullSafe(removed["_id"]) & (F.xxhash64(docs[text_column]) == removed["_key"])
-    repeated = F.col("_blocks").isNotNull()
-    joined = docs.join(removed, same, "left")
-    joined = joined.withColumn("_cut", cut(F.when(repeated, docs[text_column]), F.col("_blocks")))
-    text = F.when(repeated, F.col("_cut.text")).otherwise(docs[text_column])
-    return joined.select(
-        *(text.alias(c) if c == text_column else docs[c] for c in docs.columns),
-        F.col("_cut.blocks").alias("removed_blocks"),
+        pointed.where(later).groupBy("id", "key").agg(F.collect_set(seen).alias("shared"))
+        .select("id", "key", blocks("shared").alias("blocks"))
     )
+    rows = packed(docs)
+    text = rows["row"][text_column]
+    same = rows["row"][id_column].eqNullSafe(removed["id"]) & (F.xxhash64(text) == removed["key"])
+    joined = rows.join(removed, same, "left")
+    repeated = F.col("blocks").isNotNull()
+    joined = joined.select("row", repeated.alias("repeated"), cut(F.when(repeated, text), F.col("blocks")).alias("cut"))
+    return unpacked(joined, docs.columns, **{
+        text_column: F.when(F.col("repeated"), F.col("cut.text")).otherwise(joined["row"][text_column]),
+        "removed_blocks": F.col("cut.blocks"),
+    })

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.texts import packed, unpacked
+
 #: Slots after which the schedule repeats; a weight is a whole number of them.
 CYCLE = 1024
 #: Sources with blocks of their own; all others share blocks, each by its own weight.
@@ -56,6 +58,11 @@ def flattened_weights(counts: Mapping[str | None, int], power: float = 0.9) -> d
     return {source: rows**power for source, rows in counts.items()}
 
 
+def source_name(source: Column) -> Column:
+    """The source as text that is never null, so that it can be joined and grouped by alike."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -71,10 +78,9 @@ def mix_sources(
     keep to their weights within about 1 in CYCLE; so do all others together, which share
     blocks by their weights. Of those, a source without a weight gets its share of the rows.
     Within a source, rows come in order of a hash of `key_columns`. A null source is a source
-    like any other. An empty table gives an empty result.
+    like any other. An empty table gives an empty result. A column called mix_slot is replaced.
     """
-    # Never null, so that it can be joined and grouped by alike.
-    name = F.coalesce(F.concat(F.lit("="), docs[source_column].cast("string")), F.lit(""))
+    name = source_name(docs[source_column])
     label = lambda source: "" if source is None else f"={source}"
     sizes = docs.groupBy(name.alias("_source"), docs[source_column].alias("source")).agg(F.count("*").alias("rows"))
     total = sizes.agg(F.sum("rows")).first()[0]
@@ -119,8 +125,12 @@ def mix_sources(
     rate = F.when(shared, F.col("weight") * (block_rows / (others["weight"] or 1.0))).otherwise(float(block_rows))
     ahead = F.when(shared, F.pmod(F.xxhash64("_source"), F.lit(CYCLE)) / CYCLE).otherwise(0.0)
     sizes = sizes.select("_source", "_own", F.col("rows").alias("_rows"), rate.alias("_rate"), ahead.alias("_ahead"))
-    order = F.xxhash64(*(docs[c] for c in key_columns))
-    keyed = docs.select("*", name.alias("_source"), order.alias("_order"), F.pmod(order, F.lit(GROUPS)).alias("_group"))
+    rows = packed(docs)
+    order = F.xxhash64(*(rows["row"][c] for c in key_columns))
+    keyed = rows.select(
+        "row", source_name(rows["row"][source_column]).alias("_source"), order.alias("_order"),
+        F.pmod(order, F.lit(GROUPS)).alias("_group"),
+    )
     before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     groups = (
         keyed.groupBy("_source", "_group").agg(F.count("*").alias("_count"))
@@ -142,8 +152,8 @@ def mix_sources(
         .withColumn("_round", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(rounds, F.lit(0).cast("long")))))
         .withColumn("_turn", F.least(turn, of(turns) - 1))
         .withColumn("mix_slot", F.floor(F.col("_turn") / of(shares)) * CYCLE + F.element_at(every_slot, place))
-        .select(*docs.columns, "mix_slot")
     )
+    mixed = unpacked(mixed, docs.columns, mix_slot=F.col("mix_slot"))
     parts = max(1, min(end, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     part = F.floor(F.col("mix_slot") * parts / end).cast("int")
     return mixed.repartitionById(parts, part).sortWithinPartitions("mix_slot")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
-from tidepool.llm.texts import blocks
+from tidepool.llm.texts import blocks, packed, unpacked
 from tidepool.session import saved
 
 SEED = 42
@@ -180,15 +180,12 @@ def keep_one_per_group(
     groups = near_duplicate_groups(docs, id_column, text_column, shingle, max_bits)
     order = F.struct(F.col(id_column).isNull(), F.col(id_column), F.col("text_key"))
     kept = groups.groupBy("group").agg(F.min(order).alias("first")).select(
-        F.col("first")[id_column].alias("_kept_id"), F.col("first")["text_key"].alias("_kept_key")
+        F.col("first")[id_column].alias("kept_id"), F.col("first")["text_key"].alias("kept_key")
     )
-    text = docs[text_column]
+    rows = packed(docs)
+    text = rows["row"][text_column]
     key = F.when(text.isNotNull(), F.xxhash64(text))
-    same = docs[id_column].eqNullSafe(kept["_kept_id"]) & key.eqNullSafe(kept["_kept_key"])
-    once = Window.partitionBy("_kept_id", "_kept_key").orderBy(F.lit(0))
-    return (
-        docs.join(kept, same)
-        .withColumn("_copy", F.row_number().over(once))
-        .where(F.col("_copy") == 1)
-        .drop("_copy", "_kept_id", "_kept_key")
-    )
+    same = rows["row"][id_column].eqNullSafe(kept["kept_id"]) & key.eqNullSafe(kept["kept_key"])
+    once = Window.partitionBy("kept_id", "kept_key").orderBy(F.lit(0))
+    found = rows.join(kept, same).withColumn("copy", F.row_number().over(once)).where("copy = 1")
+    return unpacked(found, docs.columns)

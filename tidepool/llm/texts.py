@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SENTENCE_END = re.compile(rb"[.,;:!?\n\x0b\f\r]")
 
@@ -39,3 +41,21 @@ def batches_by_key(
                 del sizes[name]
     for name, parts in waiting.items():
         yield name, b"\n".join(parts)
+
+
+def use_small_batches(df: DataFrame, rows: int = 1000) -> None:
+    """Hand Python at most `rows` rows at a time, as texts can be long."""
+    key, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    if int(conf.get(key)) > rows:
+        conf.set(key, rows)
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """`df` with all its columns in one column `row`, where no other name can clash with them."""
+    return df.select(F.struct(*(df[f"`{c.replace('`', '``')}`"] for c in df.columns)).alias("row"))
+
+
+def unpacked(df: DataFrame, columns: list[str], **added) -> DataFrame:
+    """The packed columns of `df`; `added` ones replace those of their name or come last."""
+    own = [added.pop(c).alias(c) if c in added else df["row"][c].alias(c) for c in columns]
+    return df.select(*own, *(value.alias(name) for name, value in added.items()))

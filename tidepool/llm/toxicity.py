@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.texts import blocks
+from tidepool.llm.texts import blocks, use_small_batches
 
 #: Labelled rows that are learned from: at most so many of either label.
 EXAMPLES = 2048
@@ -211,7 +211,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """`docs` with a column `toxicity`: score (0 to 1) and evidence, the nearest examples.
 
     A text with none of the telling words, null and empty ones included, has no evidence; its
-    score is the share of toxic rows among such examples. Only the text is looked at.
+    score is the share of toxic rows among such examples. Only the text is looked at. A column
+    called toxicity is replaced.
     """
 
     @F.pandas_udf(RESULT)
@@ -227,4 +228,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
         evidence = [[{"example_id": i, "similarity": s, "toxic": t} for i, s, t in e] for _, e in found]
         return pd.DataFrame({"score": [s for s, _ in found], "evidence": evidence})
 
+    use_small_batches(docs)
     return docs.withColumn("toxicity", score(docs[text_column]))
