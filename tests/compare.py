@@ -8,6 +8,7 @@ import glob
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,6 +25,8 @@ def _normal(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     out = frame[columns].copy()
     for c in columns:
         s = out[c]
+        if s.map(lambda v: isinstance(v, (list, np.ndarray))).any():
+            s = out[c] = s.map(lambda v: None if v is None else str(list(map(str, v))))
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

@@ -97,3 +97,23 @@ def test_a_second_load_adds_to_the_first(spark, sf_small, tmp_path):
         lines = stream_table(spark, f"{tmp_path}/{half}", access_log.TABLE).select("seq", "file_name", "line")
         run_until_done(jobs.land_access_logs(lines, landed, f"{landed}-rejects", f"{tmp_path}/log-{half}"))
     assert jobs.read_landed(spark, landed).count() == access_log.ingest_access_log(spark, sf_small).count()
+
+
+def test_averages_of_values_near_64_bits(spark, tmp_path):
+    rows = spark.createDataFrame([(i, 1, 2**62, None) for i in range(3)], "seq long, key long, value long, ts timestamp")
+    rows.write.parquet(str(tmp_path / "keyed_values.parquet"))
+    for job in (keyed.block_average, keyed.first_n_average):
+        assert [r["average"] for r in job(spark, str(tmp_path)).collect()] == [float(2**62)]
+
+
+def test_a_call_time_beyond_the_calendar_is_left_out(spark):
+    rows = [(1, "s", calls.SUCCESS, 2**63 - 1, 5), (2, "s", calls.SUCCESS, 3_600_000, 7)]
+    details = spark.createDataFrame(rows, "seq long, sid string, call_type string, call_time long, duration int")
+    assert [(r["calls"], r["total_duration"]) for r in calls.hourly_success(details).collect()] == [(1, 7)]
+
+
+def test_a_price_too_long_for_money_is_set_aside(spark):
+    rows = [(f"o{i}", "m", p, dt.datetime(2026, 3, 2, 12)) for i, p in enumerate(["1" * 23, "2.50", "x"])]
+    orders = spark.createDataFrame(rows, "order_id string, merchandise_id string, price string, timestamp timestamp")
+    found = messages.daily_revenue(orders).collect()
+    assert [(r["orders"], r["priced_orders"], r["price_total"]) for r in found] == [(3, 1, decimal.Decimal("2.5000"))]

@@ -46,7 +46,7 @@ def count_blocks(
     blocks = numbered.groupBy(*keys, ((F.col("_idx") - 1) / n).cast("long").alias("block")).agg(
         F.count(F.lit(1)).alias("_size"),
         F.max(order).alias("last_seq"),
-        F.sum(value).cast("long").alias("total"),
+        F.sum(F.col(value).cast("decimal(38,0)")).alias("total"),
         F.max(value).alias("peak"),
         F.transform(F.array_sort(F.collect_list(F.struct(order, value))), lambda r: r[value])
         .alias("values"),
@@ -64,7 +64,7 @@ def first_block(
         .agg(
             F.count(F.lit(1)).alias("_size"),
             F.max(order).alias("last_seq"),
-            F.sum(value).cast("long").alias("total"),
+            F.sum(F.col(value).cast("decimal(38,0)")).alias("total"),
         )
         .where(F.col("_size") == n)
         .drop("_size")

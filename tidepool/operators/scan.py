@@ -57,6 +57,7 @@ def running_aggregate(
     out: str,
     how: str = "sum",
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    out_type: str = "long",
 ) -> DataFrame:
     """Add `out` = running `how` ('sum', 'count' or 'max') of `value` per key in `order`.
 
@@ -81,7 +82,7 @@ def running_aggregate(
         _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        both.withColumn(out, running.cast("long"))
+        both.withColumn(out, running.cast(out_type))
         .where(F.col("_off") == 0)
         .drop("_v", "_x", "_offset", "_chunk", "_off", "_part")
     )

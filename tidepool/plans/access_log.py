@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import field, log_time_utc, log_time_zoned, split_all, strict_long
 from tidepool.operators.ranking import ranking_report, top_n
-from tidepool.operators.scan import GLOBAL_CHUNK_WIDTH, global_running_max
+from tidepool.operators.scan import GLOBAL_CHUNK_WIDTH, global_running_max, previous_value
 from tidepool.operators.sketches import distinct_counts, heavy_hitters
 from tidepool.operators.windows import micros, sliding_counts, tumbling, tumbling_counts
 from tidepool.session import use_utc
@@ -216,6 +216,35 @@ def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions(_events(spark, folder))
 
 
+def page_moves(events: DataFrame, idle: str = "30 minutes", chunk: str = "1 day") -> DataFrame:
+    """Moves of visitors from each page to the next: from_url, to_url, moves.
+
+    A visit starts with a move from null and ends with one to null; `idle` without a view ends
+    it. The previous view is found in chunks of time, so that a busy client is spread over tasks.
+    """
+    views = events.select(
+        "ip", "user_id", F.unix_micros("event_time").alias("at"), "seq", "url",
+        F.struct(F.unix_micros("event_time").alias("at"), "url").alias("view"),
+    )
+    before = previous_value(views, ["ip", "user_id"], ["at", "seq"], "view", "before", micros(chunk))
+    same_visit = F.coalesce(F.col("at") - F.col("before.at") < micros(idle), F.lit(False))
+    nowhere = F.lit(None).cast("string")
+    move = lambda a, b: F.struct(a.alias("from_url"), b.alias("to_url"))
+    moves = before.select(F.explode(
+        F.when(same_visit, F.array(move(F.col("before.url"), F.col("url"))))
+        .when(F.col("before").isNull(), F.array(move(nowhere, F.col("url"))))
+        .otherwise(F.array(move(nowhere, F.col("url")), move(F.col("before.url"), nowhere)))
+    ).alias("move")).select("move.*")
+    last = views.groupBy("ip", "user_id").agg(F.max_by("url", F.struct("at", "seq")).alias("from_url"))
+    exits = last.select("from_url", nowhere.alias("to_url"))
+    return moves.unionByName(exits).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def page_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How visitors move through the site, with the pages they enter and leave by."""
+    return page_moves(_events(spark, folder))
+
+
 STATUS_TEXT = r"^[1-5][0-9]{2}$"
 
 
@@ -409,6 +438,16 @@ SELECT ip, user_id, min(event_time) AS session_start, max(event_time) AS session
 FROM visits GROUP BY ip, user_id, visit
 """
 
+PAGE_FLOW_SQL = VISITOR_SESSIONS_SQL.split("SELECT ip, user_id, min")[0] + """
+, steps AS (
+  SELECT lag(url) OVER w AS from_url, url AS to_url FROM visits
+  WINDOW w AS (PARTITION BY ip, user_id, visit ORDER BY event_time, seq)
+  UNION ALL
+  SELECT last(url ORDER BY event_time, seq), NULL FROM visits GROUP BY ip, user_id, visit
+)
+SELECT from_url, to_url, count(*) AS moves FROM steps GROUP BY ALL
+"""
+
 HOT_PAGES_BY_FILE_SQL = PARSED_LOG_SQL.replace(
     "SELECT seq, p[1]", "SELECT seq, regexp_extract(file_name, '([^/]{0,15})[^/]*$', 1) AS file, p[1]"
 ) + """

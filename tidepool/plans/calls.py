@@ -95,18 +95,26 @@ def station_running_duration(
     ).select("seq", "sid", "duration", "total")
 
 
-def station_hourly_success(spark: SparkSession, folder: str) -> DataFrame:
-    """Successful calls and total duration per station and UTC hour of call start."""
-    calls = successful(ingest_call_records(spark, folder)).withColumn(
-        "start", F.timestamp_millis("call_time")
-    )
+def hourly_success(details: DataFrame) -> DataFrame:
+    """Successful calls and total duration per station and UTC hour of call start.
+
+    Calls whose time lies outside the years 1 to 9999 are left out.
+    """
+    first, end = CALENDAR_MILLIS
+    timed = details.where((F.col("call_time") >= first) & (F.col("call_time") < end))
+    starts = successful(timed).withColumn("start", F.timestamp_millis("call_time"))
     return (
-        tumbling(calls, "start", "1 hour")
+        tumbling(starts, "start", "1 hour")
         .groupBy("window_start", "window_end", "sid")
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("total_duration"))
     )
 
 
+def station_hourly_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful calls and their total duration per station and hour."""
+    return hourly_success(ingest_call_records(spark, folder))
+
+
 def latest_by_identity(calls: DataFrame) -> DataFrame:
     """One row per call identity with the values of its row of largest seq."""
     latest = calls.groupBy(*IDENTITY).agg(

@@ -145,7 +145,7 @@ def count_window_sum(
 ) -> DataFrame:
     """Sum of each complete count window of two rows per key."""
     blocks = count_blocks(keyed_values(spark, folder), ["key"], "seq", "value", 2, chunk_width)
-    return blocks.select("key", "block", "last_seq", "total")
+    return blocks.select("key", "block", "last_seq", F.col("total").cast("long").alias("total"))
 
 
 def count_window_max(
@@ -252,6 +252,29 @@ def running_sum_ttl(
     return expiring_sums(keyed_values(spark, folder), 2, chunk_width)
 
 
+def balances(rows: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """The balance of each key after every row; what would fall below zero is forgotten.
+
+    The balance is the running sum less its lowest point so far, zero included. Both are running
+    aggregates that are cut into chunks, so a busy key is spread over many tasks. The sum may
+    leave 64 bits on the way; only a balance beyond them is an error.
+    """
+    wide = "decimal(38,0)"
+    summed = running_aggregate(
+        rows, ["key"], ["seq"], F.col("value").cast(wide), "_sum", chunk_width=chunk_width, out_type=wide
+    )
+    sunk = running_aggregate(
+        summed, ["key"], ["seq"], -F.col("_sum"), "_depth", how="max", chunk_width=chunk_width, out_type=wide
+    )
+    balance = F.col("_sum") + F.greatest("_depth", F.lit(0).cast(wide))
+    return sunk.select("seq", "key", "value", balance.cast("long").alias("balance"))
+
+
+def running_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance per key, such as stock or prepaid credit, after every booking; never below zero."""
+    return balances(ingest_pairs(spark, folder).select("seq", "key", "value"))
+
+
 PAIRS_SQL = r"""
 WITH split_lines AS (
   SELECT seq, ingest_ts, line, string_split(line, ',') AS p FROM pair_lines
@@ -270,6 +293,10 @@ INGEST_PAIRS_SQL = PAIRS_SQL + "SELECT * FROM pairs"
 PAIR_LINE_REJECTS_SQL = PAIRS_SQL + (
     "SELECT seq, ingest_ts, line FROM parsed WHERE key IS NULL OR value IS NULL"
 )
+RUNNING_BALANCE_SQL = PAIRS_SQL + """
+, sums AS (SELECT *, sum(value) OVER (PARTITION BY key ORDER BY seq) AS total FROM pairs)
+SELECT seq, key, value, total - least(0, min(total) OVER (PARTITION BY key ORDER BY seq)) AS balance
+FROM sums"""
 GROUPED_SUM_SQL = "SELECT key, sum(value)::BIGINT AS total FROM keyed_values GROUP BY key"
 RUNNING_REDUCE_SQL = """
 SELECT seq, key, sum(value) OVER (PARTITION BY key ORDER BY seq) AS total FROM keyed_values"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.messages import json_fields, utf8_text
+from tidepool.operators.ranking import top_n
 from tidepool.operators.scan import running_aggregate
 from tidepool.operators.windows import micros, tumbling, window_bounds
 from tidepool.session import use_utc
@@ -362,14 +363,38 @@ def click_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def also_viewed(clicked: DataFrame, most: int = 5) -> DataFrame:
+    """For each merchandise the others that most of its users clicked too.
+
+    Takes rows of merchandise_id and user_id; each user counts once for each merchandise.
+    """
+    seen = clicked.where("merchandise_id is not null and user_id is not null").distinct()
+    other = seen.select("user_id", F.col("merchandise_id").alias("other_id"))
+    shared = seen.join(other, "user_id").where(F.col("merchandise_id") != F.col("other_id"))
+    users = shared.groupBy("merchandise_id", "other_id").agg(F.count(F.lit(1)).alias("users"))
+    best = top_n(users, ["merchandise_id"], [F.col("users").desc(), F.col("other_id")], most)
+    return best.select("merchandise_id", "rank", "other_id", "users")
+
+
+def merchandise_also_viewed(spark: SparkSession, folder: str) -> DataFrame:
+    """The five merchandise ids that share the most users with each."""
+    fields = {"merchandiseId": "merchandise_id", "userId": "user_id"}
+    return also_viewed(
+        decode(_records(spark, folder, CLICKS), fields).where("accepted").select("merchandise_id", "user_id")
+    )
+
+
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def daily_revenue(first_orders: DataFrame) -> DataFrame:
-    """Orders, priced orders and exact price total per UTC day and merchandise id."""
+    """Orders, priced orders and exact price total per UTC day and merchandise id.
+
+    A price with more than 22 digits before the point is set aside, like one that is no number.
+    """
     price = F.trim(F.col("price"), F.lit(" \t"))
-    priced = price.rlike(DECIMAL_TEXT)
-    amount = F.when(priced, price.cast("decimal(38,16)"))
+    amount = F.when(price.rlike(DECIMAL_TEXT), price.try_cast("decimal(38,16)"))
+    priced = amount.isNotNull()
     return (
         first_orders.where(F.col("merchandise_id").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"), "merchandise_id")
@@ -444,6 +469,14 @@ CLICK_MESSAGE_REJECTS_SQL = MESSAGES_SQL + """
 SELECT partition, "offset", "timestamp", key, value FROM click_rows WHERE NOT accepted"""
 ORDER_MESSAGE_REJECTS_SQL = MESSAGES_SQL + """
 SELECT partition, "offset", "timestamp", key, value FROM order_rows WHERE NOT accepted"""
+MERCHANDISE_ALSO_VIEWED_SQL = (
+    "WITH r AS (" + _decoded_sql("click_messages", {"merchandiseId": "m", "userId": "u"}) + """)
+, seen AS (SELECT DISTINCT m, u FROM r WHERE accepted AND m IS NOT NULL AND u IS NOT NULL)
+, shared AS (
+  SELECT a.m, b.m AS other_id, count(*) AS users FROM seen a JOIN seen b ON a.u = b.u AND a.m <> b.m GROUP BY ALL
+)
+SELECT m AS merchandise_id, row_number() OVER (PARTITION BY m ORDER BY users DESC, other_id) AS rank, other_id, users
+FROM shared QUALIFY rank <= 5""")
 ORDER_DEDUP_SQL = MESSAGES_SQL + "SELECT * FROM dedup"
 KAFKA_MESSAGE_TAIL_SQL = """
 SELECT partition, "offset", "timestamp", decode(value) AS text FROM click_messages"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of text files: file_name, number (from 1 in each file), line.
+
+    A line has the same file and number on every read, also after more files have landed. Files
+    are read in splits; within one, lines have consecutive ids, and the lines of the splits
+    before it are added. Only one row for each split is put in order.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    places = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return lines.join(places, ["file_name", "_start"]).select("file_name", number.alias("number"), "line")
+
+
 def write_result(df: DataFrame, path: str) -> None:
     """Write a result table as Parquet, replacing an earlier run's output."""
     df.write.mode("overwrite").parquet(path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,28 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB: large per-key state spills to local disk and is
-    checkpointed incrementally, instead of living on the JVM heap."""
+    checkpointed incrementally, instead of living on the JVM heap. A batch saves only what it
+    changed."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) != ROCKSDB:
         spark.conf.set(key, ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, rows: int, each: int = 500_000) -> Iterator[None]:
+    """Start streams with a state partition for each `each` of the `rows` expected at a time.
+
+    The number is fixed when a stream first starts; every partition costs time in every batch.
+    At least two and at most the session's shuffle partitions are used.
+    """
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, max(2, min(int(usual), rows // each)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
 
 
 def stream_folder(
