@@ -68,3 +68,13 @@ def test_nearest_vectors_recall_order_and_scores(spark, vectors):
     few = df.where("vec_id < 4")
     assert {k: len(v) for k, v in by_query(nearest_vectors(few, few)).items()} == dict.fromkeys(range(4), 3)
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_queries_near_a_small_cluster_get_all_their_rows(spark):
+    rng = np.random.default_rng(3)
+    large, small = rng.standard_normal((3000, 8)) * 0.1 + 3, rng.standard_normal((12, 8)) * 0.1 - 3
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack([large, small]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = by_query(nearest_vectors(df, df.where("vec_id >= 2990"), k=20))
+    assert {i: len(v) for i, v in got.items()} == dict.fromkeys(range(2990, 3012), 20)
+    assert {j for j, _ in got[3005][:11]} == set(range(3000, 3012)) - {3005}

@@ -49,6 +49,12 @@ class Lists:
         """All lists for each vector, the nearest centre first."""
         return np.argsort((self.centres**2).sum(axis=1) - 2 * lifted @ self.centres.T, axis=1)
 
+    def nearest(self, lifted: np.ndarray, rows: int = 1024) -> np.ndarray:
+        """The list of each vector, found for `rows` vectors at a time to save memory."""
+        lengths = (self.centres**2).sum(axis=1)
+        parts = [lifted[i:i + rows] for i in range(0, len(lifted), rows)]
+        return np.concatenate([np.argmin(lengths - 2 * p @ self.centres.T, axis=1) for p in parts] or [np.zeros(0, int)])
+
 
 def _query(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, np.zeros(len(vectors))])
@@ -61,12 +67,12 @@ def fit_lists(sample: np.ndarray, reach: float, lists: int, k: int, recall: floa
     points = found.lift(sample)
     found.centres = points[np.linspace(0, len(points) - 1, min(lists, len(points))).astype(int)]
     for _ in range(8):
-        own = found.ranked(points)[:, 0]
+        own = found.nearest(points)
         sums = np.zeros_like(found.centres)
         np.add.at(sums, own, points)
         sizes = np.bincount(own, minlength=len(sums))
         found.centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], found.centres)
-    own, asked = found.ranked(points)[:, 0], sample[:256]
+    own, asked = found.nearest(points), sample[:256]
     scores = asked @ sample.T
     np.fill_diagonal(scores, -np.inf)
     nearest = np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]
@@ -115,8 +121,8 @@ def nearest_vectors(
 
     `queries` are rows of the same form; a row is no candidate for the query of its own id.
     Returns (query_id, rank, vec_id, score), nearest first, ties to the smaller vec_id;
-    score is the inner product of the vectors as given, in double precision. All rows are
-    searched through; only the centres and the number of lists to probe come from a sample
+    score is the inner product of the vectors as given, in double precision. Each query gets `k`
+    rows if there are as many. All rows are searched through; only the centres and the number of lists to probe come from a sample
     of at most SAMPLE rows. Zero vectors and the rows that `clean_vectors` names take no
     part. An empty table gives an empty result.
     """
@@ -138,12 +144,7 @@ def nearest_vectors(
 
     @F.pandas_udf("int")
     def home(own: pd.Series) -> pd.Series:
-        return pd.Series(lists.ranked(lists.lift(np.stack(own).astype(np.float64)))[:, 0])
-
-    @F.pandas_udf("array<int>")
-    def probed(own: pd.Series) -> pd.Series:
-        near = lists.ranked(_query(np.stack(own).astype(np.float64)))[:, : lists.probes]
-        return pd.Series(list(near.astype(np.int32)))
+        return pd.Series(lists.nearest(lists.lift(np.stack(own).astype(np.float64))))
 
     def search(key: tuple, own: pa.Table, sought: pa.Table) -> pa.Table:
         found = []
@@ -170,6 +171,18 @@ def nearest_vectors(
                          "score": pa.array(score, pa.float64())})
 
     held = saved(rows.withColumn("list", home("vector")))
+    # At most 4096 lists.
+    sizes = np.zeros(len(lists.centres), np.int64)
+    for row in held.groupBy("list").agg(F.count_distinct("id").alias("rows")).collect():
+        sizes[row["list"]] = row["rows"]
+
+    @F.pandas_udf("array<int>")
+    def probed(own: pd.Series) -> pd.Series:
+        near = lists.ranked(_query(np.stack(own).astype(np.float64))).astype(np.int32)
+        # Small lists may hold too few rows: go on until there are k beside the query's own.
+        enough = (np.cumsum(sizes[near], axis=1) <= k).sum(axis=1) + 1
+        return pd.Series([row[:max(lists.probes, n)] for row, n in zip(near, enough)])
+
     lowest = F.lit(float("-inf"))
     sent = saved(asked.select("id", "vector", F.posexplode(probed("vector")).alias("turn", "list")))
     # A list with many rows or many queries is cut into cells.
