@@ -8,6 +8,7 @@ CASES = [
     (keyed, "pair_line_rejects", keyed.PAIR_LINE_REJECTS_SQL),
     (keyed, "grouped_sum", keyed.GROUPED_SUM_SQL),
     (keyed, "running_reduce", keyed.RUNNING_REDUCE_SQL),
+    (keyed, "running_stock", keyed.RUNNING_STOCK_SQL),
     (keyed, "running_concat", keyed.RUNNING_CONCAT_SQL),
     (keyed, "block_average", keyed.BLOCK_AVERAGE_SQL),
     (keyed, "first_n_average", keyed.FIRST_N_AVERAGE_SQL),

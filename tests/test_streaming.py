@@ -95,7 +95,7 @@ def test_key_statistics_of_a_small_key(spark):
 
 
 def test_bursts_end_after_two_idle_seconds_and_leave_the_state(spark):
-    job = key_jobs.bursts()
+    job = key_jobs.bursts(disorder_seconds=0)
 
     def batch(*values):
         return spark.createDataFrame(
@@ -110,6 +110,31 @@ def test_bursts_end_after_two_idle_seconds_and_leave_the_state(spark):
     assert [(r.key, r.rows, r.total) for r in job.carry(later).collect()] == [(2, 2, 10)]
 
 
+def test_bursts_do_not_depend_on_cuts_when_times_go_back(spark):
+    start, job = dt.datetime(2026, 3, 2), key_jobs.bursts(disorder_seconds=10)
+    seconds = [0, 9, 1, 3, 12, 2, 12, 11, 30, 21, 23, 40]
+    table = [(i, i % 2, i, start + dt.timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    want, last = {}, {}
+    for seq, key, value, ts in table:
+        if key not in last or (ts - last[key][0]).total_seconds() >= 2:
+            last[key] = (ts, seq)
+        first = last[key][1]
+        last[key] = (ts, first)
+        rows, total = want.get((key, first), (0, 0))
+        want[key, first] = (rows + 1, total + value)
+    for cut in (1, 5, 12):
+        found, carried = [], None
+        for at in range(0, len(table), cut):
+            batch = spark.createDataFrame(table[at:at + cut], "seq long, key long, value long, ts timestamp")
+            combined = job.combine(batch, carried)
+            found += job.results(combined).collect()
+            kept = job.carry(combined)
+            carried = spark.createDataFrame(kept.collect(), kept.schema)
+        found += carried.collect()
+        assert len(found) == len(want)
+        assert {(r["key"], r["first_seq"]): (r["rows"], r["total"]) for r in found} == want
+
+
 def test_pair_monitor_peaks_and_state_lookup(spark, sf_small, tmp_path):
     source = f"{sf_small}/pair_lines.parquet"
     root, got = run_in_cuts(spark, source, tmp_path, key_jobs.pair_peaks(), 3, keyed.parse_pairs)

@@ -28,6 +28,8 @@ class _NumberText(str):
     """Marks a JSON number so it is returned as its original text."""
 
 
+#: Strings, brackets, and what stands between them.
+JSON_PARTS = re.compile(r'"(?:[^"\\]|\\.)*+"?|[\[\]{}]|[^"\[\]{}]+', re.DOTALL)
 LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -42,6 +44,41 @@ def json_decoder() -> json.JSONDecoder:
     )
 
 
+def _decode_deep(text: str) -> object:
+    """Decode JSON that is nested too deep for the recursive decoder, one level at a time.
+
+    An inner object or list is decoded first and stands in the text around it as NaN, which
+    JSON doesn't have.
+    """
+    inner: list[object] = []
+    decoder = json.JSONDecoder(
+        parse_float=_NumberText, parse_int=_NumberText, parse_constant=lambda _: inner.pop()
+    )
+
+    def decode(parts: list[str], values: list[object]) -> object:
+        inner[:] = reversed(values)
+        return decoder.decode("".join(parts))
+
+    levels: list[tuple[list[str], list[object]]] = [([], [])]
+    for part in JSON_PARTS.findall(text):
+        if part in ("[", "{"):
+            levels.append(([part], []))
+        elif part in ("]", "}"):
+            parts, values = levels.pop()
+            if not levels:
+                raise ValueError("not JSON: a bracket too many")
+            found = decode([*parts, part], values)
+            levels[-1][0].append("NaN")
+            levels[-1][1].append(found)
+        elif part[0] != '"' and ("NaN" in part or "Infinity" in part):
+            _reject_constant(part)
+        else:
+            levels[-1][0].append(part)
+    if len(levels) > 1:
+        raise ValueError("not JSON: a bracket is left open")
+    return decode(*levels[0])
+
+
 def _compact(value: object) -> str:
     """Compact JSON text of a decoded value, numbers written as they came, at any depth."""
     mark = _NumberText  # punctuation is written as it is, like number text
@@ -76,9 +113,13 @@ def decode_object(
     if raw is None:
         return empty
     decoder = decoder or json_decoder()
+    text = bytes(raw).decode("utf-8", errors="replace")
     try:
-        obj = decoder.decode(bytes(raw).decode("utf-8", errors="replace"))
-    except (ValueError, RecursionError):
+        try:
+            obj = decoder.decode(text)
+        except RecursionError:
+            obj = _decode_deep(text)
+    except ValueError:
         return empty
     if not isinstance(obj, dict):
         return empty

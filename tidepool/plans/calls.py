@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import field, split_all, strict_int, strict_long
 from tidepool.operators.scan import DEFAULT_CHUNK_WIDTH, running_aggregate
 from tidepool.operators.windows import MICROS, tumbling
-from tidepool.session import use_utc
+from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
 
 TABLE = "call_log_lines"
@@ -185,19 +185,24 @@ def row_id(*cols: Column) -> Column:
 
 
 def detail_rows(calls: DataFrame, load_time: Column | None = None) -> DataFrame:
-    """Detail rows: id, seq, the six fields and sj (load time, fixed per query)."""
+    """Detail rows: id, seq, the six fields and sj (load time, fixed per query).
+
+    The id follows from file_name, seq and the call. Lines from `numbered_text_lines`, with their
+    number as seq, therefore keep their ids when more files land or others grow.
+    """
     sj = load_time if load_time is not None else F.current_timestamp()
     return calls.select(
-        row_id(F.col("seq"), F.col("sid"), F.col("call_in"), F.col("call_out"),
-               F.col("call_time")).alias("id"),
+        row_id(*(F.col(c) for c in ("file_name", "seq", *IDENTITY))).alias("id"),
         *CALL_COLUMNS,
         sj.alias("sj"),
     )
 
 
 def call_record_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The detail table of the call load: id, seq, the six fields, sj."""
-    return detail_rows(ingest_call_records(spark, folder))
+    """Load the call log into its tables and read the detail table back: id, seq, the six fields, sj."""
+    root = scratch_path(spark, "call-load")
+    load_call_records(spark, _lines(spark, folder), *(f"{root}/{t}" for t in ("detail", "success", "quarantine")))
+    return spark.read.parquet(f"{root}/detail")
 
 
 def load_call_records(
@@ -212,7 +217,7 @@ def load_call_records(
     use_utc(spark)
     parsed = parse_lines(lines).persist()
     try:
-        calls = parsed.where("accepted").select(*CALL_COLUMNS)
+        calls = parsed.where("accepted")
         detail_rows(calls, load_time=load_time).write.mode("overwrite").parquet(detail_path)
         successful(calls).drop("call_time").write.mode("overwrite").parquet(success_path)
         parsed.where(~F.col("accepted")).select("seq", "file_name", "line").write.mode(
@@ -267,7 +272,7 @@ def load_call_records_jdbc(
     from tidepool.sources.jdbc import append_new
 
     use_utc(spark)
-    parsed = parse_lines(lines).where("accepted").select(*CALL_COLUMNS).persist()
+    parsed = parse_lines(lines).where("accepted").persist()
     try:
         detail = detail_rows(parsed, load_time=load_time)
         success = detail.where(F.col("call_type") == SUCCESS).select(

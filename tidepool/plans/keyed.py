@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import field, split_all, strict_long
 from tidepool.operators.blocks import count_blocks, first_block, key_tail
+from tidepool.operators.fold import BLOCK_ROWS, running_fold
 from tidepool.operators.scan import (
     DEFAULT_CHUNK_WIDTH, previous_value, running_aggregate, running_text,
 )
@@ -27,6 +28,7 @@ from tidepool.sources.tables import read_table, write_result
 
 VALUES = "keyed_values"
 PAIR_LINES = "pair_lines"
+STORE_CAPACITY = 1_000_000
 CONTAINS = "Contains："  # prefix of the running text; the colon is full-width U+FF1A
 
 
@@ -274,6 +276,32 @@ def running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Balance per key, such as stock or prepaid credit, after every booking; never below zero."""
     return balances(ingest_pairs(spark, folder).select("seq", "key", "value"))
 
+def held_levels(rows: DataFrame, capacity: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The level of each key after every row, held between 0 and `capacity`.
+
+    Each row adds its value to the level; what would leave the bounds is lost. A row stands for
+    the function min(max(level + change, low), high), and two such functions in a row make
+    another one, so the rows of a busy key can be merged in any grouping.
+    """
+    wide = "decimal(38,0)"
+    low, high = F.lit(0).cast(wide), F.lit(capacity).cast(wide)
+
+    def step(change: Column, low: Column, high: Column) -> Column:
+        return F.struct(change.cast(wide).alias("change"), low.cast(wide).alias("low"), high.cast(wide).alias("high"))
+
+    def merge(first: Column, then: Column) -> Column:
+        held = lambda level: F.least(F.greatest(level + then["change"], then["low"]), then["high"])
+        return step(first["change"] + then["change"], held(first["low"]), held(first["high"]))
+
+    folded = running_fold(rows, ["key"], ["seq"], step(F.col("value"), low, high), merge, "_step", block_rows)
+    level = F.least(F.greatest("_step.change", "_step.low"), "_step.high")
+    return folded.select("seq", "key", "value", level.cast("long").alias("level"))
+
+
+def running_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per key after every booking, in a store that holds STORE_CAPACITY at most."""
+    return held_levels(ingest_pairs(spark, folder).select("seq", "key", "value"), STORE_CAPACITY)
+
 
 PAIRS_SQL = r"""
 WITH split_lines AS (
@@ -297,6 +325,14 @@ RUNNING_BALANCE_SQL = PAIRS_SQL + """
 , sums AS (SELECT *, sum(value) OVER (PARTITION BY key ORDER BY seq) AS total FROM pairs)
 SELECT seq, key, value, total - least(0, min(total) OVER (PARTITION BY key ORDER BY seq)) AS balance
 FROM sums"""
+RUNNING_STOCK_SQL = PAIRS_SQL + f"""
+, booked AS (
+  SELECT seq, key, value, list(value::HUGEINT) OVER (PARTITION BY key ORDER BY seq) AS so_far FROM pairs
+)
+SELECT seq, key, value,
+       list_reduce(list_prepend(0::HUGEINT, so_far),
+                   lambda level, change: greatest(0, least({STORE_CAPACITY}, level + change)))::BIGINT AS level
+FROM booked"""
 GROUPED_SUM_SQL = "SELECT key, sum(value)::BIGINT AS total FROM keyed_values GROUP BY key"
 RUNNING_REDUCE_SQL = """
 SELECT seq, key, sum(value) OVER (PARTITION BY key ORDER BY seq) AS total FROM keyed_values"""

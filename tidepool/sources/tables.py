@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,37 +25,52 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def _split_lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
+    """The lines of text files with their file's split and an id that is consecutive within it."""
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
+    return reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("_landed"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def _add_positions(lines: DataFrame, window: WindowSpec, out: str) -> DataFrame:
+    """Number lines from 1 by adding the lines of all splits before theirs in `window`.
+
+    Only one row for each split is put in order.
+    """
+    splits = lines.groupBy("_landed", "file_name", "_start").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_lines")
+    )
+    earlier = F.sum("_lines").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    places = splits.withColumn("_before", F.coalesce(earlier, F.lit(0))).drop("_lines", "_landed")
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return lines.join(places, ["file_name", "_start"]).withColumn(out, number)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files as (seq, file_name, line), one row per line.
 
-    Used for logs that land as plain files. Files are split by Spark's text source, so a
-    large folder is read in parallel; `file_name` comes from the file metadata column and
-    `seq` is a unique id increasing in read order (files, then lines).
+    `seq` counts the lines of all files from 1, the file that landed first before the others, so
+    a line keeps its number when more files land. Large files are read in parallel.
     """
-    df = spark.read.text(path)
-    return df.select(
-        F.monotonically_increasing_id().alias("seq"),
-        df["_metadata.file_path"].alias("file_name"),
-        df["value"].alias("line"),
+    lines = _add_positions(
+        _split_lines(spark, path, None), Window.orderBy("_landed", "file_name", "_start"), "seq"
     )
+    return lines.select("seq", "file_name", "line")
 
 
 def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of text files: file_name, number (from 1 in each file), line.
 
-    A line has the same file and number on every read, also after more files have landed. Files
-    are read in splits; within one, lines have consecutive ids, and the lines of the splits
-    before it are added. Only one row for each split is put in order.
+    A line has the same file and number on every read, also after more files have landed or
+    lines were added to others.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+    lines = _add_positions(
+        _split_lines(spark, path, "\n"), Window.partitionBy("file_name").orderBy("_start"), "number"
     )
-    splits = lines.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
-    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    places = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
-    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
-    return lines.join(places, ["file_name", "_start"]).select("file_name", number.alias("number"), "line")
+    return lines.select("file_name", "number", "line")
 
 
 def write_result(df: DataFrame, path: str) -> None:

@@ -125,15 +125,15 @@ def pair_state(carried: DataFrame) -> DataFrame:
     return tail_state(tails).select("key", "latest_average", "pending_count", "pending_sum")
 
 
-def bursts(idle_seconds: int = 2) -> CarriedJob:
+def bursts(idle_seconds: int = 2, disorder_seconds: int = 3600) -> CarriedJob:
     """The total of each burst of a key, which ends `idle_seconds` after the key's last row.
 
     Columns: key, first_seq, last_seq, burst_start, burst_end, rows, total. A burst is emitted
-    once, when a later row of its key starts another or when the newest time read shows that
-    it has expired; only open bursts are carried. If times go back from one batch to the
-    next, a row can find its burst expired and then starts a new one.
+    once, when a later row of its key starts another or when no row to come can belong to it;
+    only the others are carried. Times may go back: rows up to `disorder_seconds` older than
+    the newest one read still find their burst, however the input is cut into batches.
     """
-    idle = idle_seconds * 1_000_000
+    idle, disorder = idle_seconds * 1_000_000, disorder_seconds * 1_000_000
     columns = ["key", "first_seq", "last_seq", "burst_start", "burst_end", "rows", "total"]
 
     def combine(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
@@ -158,7 +158,7 @@ def bursts(idle_seconds: int = 2) -> CarriedJob:
             F.sum("rows").alias("rows"), F.sum("total").alias("total"),
         )
         latest = numbered.groupBy("key").agg(F.max("_burst").alias("_latest"))
-        expired = F.lit(newest).cast("long") - F.unix_micros("burst_end") >= idle
+        expired = F.lit(newest).cast("long") - F.unix_micros("burst_end") >= idle + disorder
         return found.join(latest, "key").select(
             *columns, ((F.col("_burst") == F.col("_latest")) & ~expired).alias("is_open")
         )
