@@ -14,7 +14,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import count
 from urllib.parse import quote
 from uuid import UUID, uuid5
 
@@ -30,6 +30,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 #: A dictionary is built from a file's first records up to this many bytes.
 TRAINING_BYTES = 8 << 20
 DICTIONARY_BYTES = 112 << 10
+#: An archive file is closed once it has so many bytes, so that a reader can hold it.
+ARCHIVE_BYTES = 256 << 20
 DATE = "2026-01-01T00:00:00Z"
 NAMESPACE = UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace of URLs
 
@@ -78,13 +80,16 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         )
 
 
-def archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive file: its dictionary, then each record."""
+def archive_frames(records: Iterator[bytes], most: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """The frames of one archive file: its dictionary, then each record until it has `most` bytes.
+
+    Records that are left stay in `records`.
+    """
     first, size = [], 0
     for record in records:
         first.append(record)
         size += len(record)
-        if size >= TRAINING_BYTES:
+        if size >= min(TRAINING_BYTES, most // 2):  # room for the dictionary and these
             break
     if not first:
         return
@@ -92,8 +97,15 @@ def archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
     content = dictionary.as_bytes()
     yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    for record in chain(first, records):
-        yield compressor.compress(record)
+    written = len(content)
+    for record in first:
+        frame = compressor.compress(record)
+        written += len(frame)
+        yield frame
+    while written < most and (record := next(records, None)) is not None:
+        frame = compressor.compress(record)
+        written += len(frame)
+        yield frame
 
 
 def archive_records(content: bytes) -> Iterator[bytes]:
@@ -147,9 +159,12 @@ def write_archives(
     url_column: str = "url",
     payload_column: str = "html",
     least_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write one record per row of `pages` into archive files below the new folder `path`.
 
+    Each task starts another archive when one has `archive_bytes`, in the folder archive=<n>.
+
     Of rows with equal payloads of at least `least_bytes` bytes, that with the largest id is
     stored in full and the others revisit it; if none has an id, all are stored in full, and
     so are rows that repeat the largest id. A null payload counts as empty; a null url or id
@@ -168,6 +183,8 @@ def write_archives(
         .select("digest", "stored")
     )
 
+    schema = pa.schema([("archive", pa.int32()), ("place", pa.int64()), ("frame", pa.binary())])
+
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
             format_record(row["page_id"], row["url"], row["payload"], row["refers_to"])
@@ -175,13 +192,19 @@ def write_archives(
             for part in range(0, len(batch), 256)
             for row in batch.slice(part, 256).to_pylist()
         )
-        for frame in archive_frames(records):
-            yield pa.record_batch([pa.array([frame], pa.binary())], ["frame"])
+        for archive in count():
+            place = -1
+            for place, frame in enumerate(archive_frames(records, archive_bytes)):
+                yield pa.RecordBatch.from_pylist([{"archive": archive, "place": place, "frame": frame}], schema)
+            if place < 0:
+                return
 
     other = F.when(F.col("page_id").isNull() | (F.col("page_id") != F.col("stored")), F.col("stored"))
     linked = rows.join(stored, "digest", "left").select("page_id", "url", "payload", other.alias("refers_to"))
-    written = linked.mapInArrow(frames, "frame binary")
-    written.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    written = linked.mapInArrow(frames, "archive int, place long, frame binary").sortWithinPartitions("archive", "place")
+    written.select("archive", F.col("frame").cast("string")).write.partitionBy("archive").option(
+        "lineSep", SEPARATOR
+    ).text(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
