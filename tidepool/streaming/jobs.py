@@ -13,6 +13,7 @@
   event-time window, each window emitted once, when it closes; the last ones at the end.
 * `station_running_duration_stream`, `rolling_word_counts`: running totals from stream state.
 * `windowed_word_counts`: lower-cased word counts per 3-second window of arrival time.
+* `order_replay_stream`: the order topic, archived in files and replayed from a point in time.
 * `tail_messages`: every record of a topic as text lines in a text folder, resumable.
 """
 
@@ -25,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.messages import utf8_text
 from tidepool.plans import access_log, calls, keyed, messages, words
 from tidepool.session import scratch_path, use_utc
-from tidepool.sources.tables import write_text
+from tidepool.sources.archive import archive_topic, replay_topic
+from tidepool.sources.tables import read_table, write_text
 from tidepool.streaming import key_jobs, keyed_state
 from tidepool.streaming.carried import (
     CarriedJob, read_carried, read_results, run_carried, start_carried,
@@ -177,6 +179,16 @@ def click_order_match_stream(
     return run_to_table(spark, out, "click-order-join")
 
 
+def order_replay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the order topic, and replay it from 2026-03-05 00:00 UTC as a stream."""
+    use_utc(spark)
+    path = scratch_path(spark, "order-archive")
+    archive_topic(read_table(spark, folder, messages.ORDERS), path)
+    replay = replay_topic(spark, path, messages.ORDERS_SINCE)
+    rows = replay.select(*messages.RECORD, utf8_text(F.col("value")).alias("text"))
+    return run_to_table(spark, rows, "order-replay")
+
+
 def log_rows(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_table(spark, folder, access_log.TABLE).select("seq", "file_name", "line")
     return access_log.parse_lines(lines)
