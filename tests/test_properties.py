@@ -3,13 +3,15 @@ Python computation over the same rows."""
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.scan import previous_value, running_aggregate
-from tidepool.operators.windows import sliding_counts
+from tidepool.operators.windows import leading_windows, pane_counts, sliding_counts
+from tidepool.plans.access_log import rank_windows
 
 UTC = dt.timezone.utc
 SETTINGS = settings(max_examples=8, deadline=None,
@@ -110,3 +112,19 @@ def test_count_blocks_and_pair_state_match_brute_force(spark, rows, n, width, pa
         odd = len(items) % 2
         expected[key] = (latest, odd, items[-1][1] if odd else None)
     assert state == expected
+
+
+@pytest.mark.parametrize("ascending", [False, True], ids=["most", "least"])
+def test_counts_behind_the_first_are_left_out_before_ranking(spark, ascending):
+    """The ranking equals that of all counts, though few rows of a long tail are expanded."""
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    popular = [(base + dt.timedelta(seconds=t), f"/p{k}") for t in range(0, 900, 5) for k in range(3) for _ in range(k + 1)]
+    tail = [(base + dt.timedelta(seconds=t), f"/tail/{t * 7 % 900}") for t in range(900)]
+    df = spark.createDataFrame(popular + tail, "ts timestamp, url string").repartition(3)
+    size, slide = "5 minutes", "5 seconds"
+    panes = pane_counts(df, "ts", ["url"], size, slide)
+    every = sliding_counts(df, "ts", ["url"], size, slide)
+    leading = leading_windows(panes, "url", size, slide, 3, ascending)
+    want = sorted(rank_windows(every, 3, ascending).collect())
+    assert sorted(rank_windows(leading, 3, ascending).collect()) == want
+    assert leading.count() < every.count() / 4

@@ -19,6 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.ranking import top_n
+
+#: Blocks of windows whose counts for one key are computed together.
+CHUNK_BLOCKS = 24
 MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
@@ -120,7 +124,6 @@ def sliding_counts(
     weight: str | None = None,
     high_water: str | None = None,
     delay: str = "10 seconds",
-    by_window: bool = False,
 ) -> DataFrame:
     """Rows (or the sum of `weight`) per sliding window and key, in pane form.
 
@@ -132,14 +135,9 @@ def sliding_counts(
     the event-time watermark rule of a stream, applied per row. Windows already closed when
     the row arrives do not count it; its later windows do. A null high-water mark drops
     nothing.
-
-    With `by_window`, the runs (a small table: two change points per pane) are range
-    partitioned by window before they are expanded, so each task holds a narrow range of
-    windows. A per-window limit that follows then keeps a few rows per window in each task
-    before its shuffle, instead of shipping every (window, key) count.
     """
     panes = pane_counts(df, ts, keys, size, slide, weight, high_water, delay)
-    return pane_windows(panes, keys, size, slide, count_col, by_window)
+    return pane_windows(panes, keys, size, slide, count_col)
 
 
 def pane_counts(
@@ -156,10 +154,55 @@ def pane_windows(
     panes: DataFrame, keys: Sequence[str], size: str, slide: str, count_col: str = "views",
     by_window: bool = False,
 ) -> DataFrame:
-    """The second half of `sliding_counts`: the count of every window and key from panes."""
+    """The second half of `sliding_counts`: the count of every window and key from panes.
+
+    With `by_window`, runs are range partitioned by window before they are expanded."""
     width, step = _check(size, slide)
     runs = _runs(panes, keys, count_col)
     if by_window:
         runs = runs.repartitionByRange("_j")
     counts = _expand(runs, keys, count_col)
     return _bounds(counts, width, step, [*keys, count_col])
+
+
+def leading_windows(
+    panes: DataFrame, key: str, size: str, slide: str, n: int, ascending: bool = False,
+    count_col: str = "views",
+) -> DataFrame:
+    """As `pane_windows`, without most counts that are not among the first n of their window.
+
+    First are the largest counts (or the smallest, if `ascending`), ties going to the smaller key.
+    All of the first n are kept; `top_n` then picks them.
+
+    Windows are taken in blocks of half a window's length. Where n keys are present throughout a
+    block, the worst place that the last of them ever takes there is a bound: no window of the
+    block has anything behind it among its first n. Runs behind the bound are left out before
+    they are expanded, so a long tail of rare keys costs a few rows each, not one per window.
+    """
+    width, step = _check(size, slide)
+    block = max(1, width // step // 2)
+    chunk = block * CHUNK_BLOCKS
+    # Panes are cut at the ends of chunks, so a key's runs need only its rows of one chunk.
+    cut = panes.select(key, "_first", "_pane", "_n", F.explode(F.sequence(
+        F.floor(F.col("_first") / chunk), F.floor(F.col("_pane") / chunk)
+    )).alias("_chunk")).select(
+        key, "_chunk", "_n", F.greatest("_first", F.col("_chunk") * chunk).alias("_first"),
+        F.least("_pane", (F.col("_chunk") + 1) * chunk - 1).alias("_pane"),
+    ).repartition(key, "_chunk")
+    place = F.col(count_col) if ascending else -F.col(count_col)
+    runs = _runs(cut, [key, "_chunk"], count_col).withColumn("_block", F.explode(F.sequence(
+        F.floor(F.col("_j") / block), F.floor((F.col("_next") - 1) / block)
+    ))).select(
+        key, "_chunk", "_block", count_col, place.alias("_place"),
+        F.greatest("_j", F.col("_block") * block).alias("_j"),
+        F.least("_next", (F.col("_block") + 1) * block).alias("_next"),
+    )
+    present = runs.groupBy(key, "_chunk", "_block").agg(
+        F.max("_place").alias("_worst"), F.sum(F.col("_next") - F.col("_j")).alias("_windows")
+    ).where(F.col("_windows") == block)
+    last = top_n(present, ["_block"], [F.col("_worst"), F.col(key)], n, "_rank").where(F.col("_rank") == n)
+    # One row for each block of time, however many rows and keys there are.
+    bounds = F.broadcast(last.select("_block", F.struct("_worst", key).alias("_bound")))
+    ahead = F.struct(F.col("_place").alias("_worst"), key) <= F.col("_bound")
+    kept = runs.join(bounds, "_block", "left").where(F.coalesce(ahead, F.lit(True)))
+    return _bounds(_expand(kept, [key], count_col), width, step, [key, count_col])

@@ -19,7 +19,9 @@ from tidepool.functions.parse import field, log_time_utc, log_time_zoned, split_
 from tidepool.operators.ranking import ranking_report, top_n
 from tidepool.operators.scan import GLOBAL_CHUNK_WIDTH, global_running_max, previous_value
 from tidepool.operators.sketches import distinct_counts, heavy_hitters
-from tidepool.operators.windows import micros, sliding_counts, tumbling, tumbling_counts
+from tidepool.operators.windows import (
+    leading_windows, micros, pane_counts, sliding_counts, tumbling, tumbling_counts,
+)
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table, read_text_lines, write_result, write_text
 
@@ -114,14 +116,17 @@ def rank_windows(counts: DataFrame, n: int, ascending: bool = False) -> DataFram
     return ranked.select("window_start", "window_end", "rank", "url", "views")
 
 
+def rank_panes(panes: DataFrame, size: str, slide: str, n: int, ascending: bool = False) -> DataFrame:
+    """Top n urls (or bottom n) of every window from the urls' counts per pane."""
+    return rank_windows(leading_windows(panes, "url", size, slide, n, ascending), n, ascending)
+
+
 def page_rankings(
     events: DataFrame, size: str, slide: str, n: int = 5, ascending: bool = False,
     high_water: str | None = None,
 ) -> DataFrame:
-    counts = sliding_counts(
-        events, "event_time", ["url"], size, slide, high_water=high_water, by_window=True
-    )
-    return rank_windows(counts, n, ascending)
+    panes = pane_counts(events, "event_time", ["url"], size, slide, high_water=high_water)
+    return rank_panes(panes, size, slide, n, ascending)
 
 
 def hot_pages(spark: SparkSession, folder: str) -> DataFrame:
