@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from tidepool.plans import messages
@@ -70,3 +72,34 @@ def test_orders_and_clicks_are_settled_when_their_time_is_up(spark, run):
 
 def test_clicks_without_an_order_are_reported_once(spark, run):
     assert [r["offset"] for r in run(order_jobs.abandoned_clicks).collect()] == [104]
+
+
+class Held(list):
+    """State of one key, kept in memory for the test."""
+
+    registerTimer = lambda self, at: self.timers.append(at)
+    getListState = lambda self, name, schema: self
+    exists = lambda self: bool(self)
+    get = lambda self: iter(list(self))
+    appendValue = list.append
+    put = list.extend
+    timers: list = []
+
+
+def test_one_state_key_settles_many_merchandise_and_frees_them():
+    minute = 60_000_000
+    job = order_jobs.Settling(before=0, after=10 * minute, width=10 * minute)
+    held = Held()
+    job.init(held)
+    # Made-up rows: a is answered at its last moment, b an instant too late, c only in another stretch.
+    rows = pd.DataFrame(
+        [(True, "a", 1, 12, 1), (False, "a", 1, 22, 2), (True, "b", 1, 11, 3), (False, "b", 1, 21.00001, 4),
+         (True, "c", 2, 25, 5), (False, "c", 1, 26, 6)],
+        columns=["waits", "merchandise_id", "stretch", "at", "offset"],
+    ).assign(partition=0, detail=None)
+    rows["at"] = (rows["at"] * minute).astype("int64")
+    assert list(job.handleInputRows((0,), iter([rows]), None)) == [] and len(held) == 1
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 40 * minute // 1000)
+    out, = job.handleExpiredTimer((0,), clock, None)
+    assert dict(zip(out["offset"], out["matches"])) == {1: 1, 3: 0, 5: 0}
+    assert held == []

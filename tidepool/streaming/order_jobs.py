@@ -7,6 +7,7 @@ dropped, and what can't be matched any more leaves the state.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from tidepool.streaming.runner import start_to_parquet, use_rocksdb_state
 
 WINDOW = "10 seconds"
 MINUTE = 60_000
+#: Keys among which waiting rows are dealt; a running stream's checkpoint depends on it.
+STATE_KEYS = 48
+HELD = ["waits", "merchandise_id", "stretch", "at", "partition", "offset", "detail"]
 CLICK_FIELDS = {**messages.CLICK_FIELDS, "userId": "user_id"}
 SETTLED = (
     "merchandise_id string, partition int, offset long, at long, detail string, matches long, "
@@ -108,7 +112,9 @@ def join_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 class Settling(StatefulProcessor):
     """Holds rows until the time is up for anything that could match them.
 
-    A row at time t matches those of the other side from t - before to t + after.
+    A row at time t matches those of the other side from t - before to t + after that have the same
+    merchandise and stretch of time. A key stands for many of these, whose rows are saved and
+    settled together: what comes in a batch is one entry of the state.
     """
 
     def __init__(self, before: int, after: int, width: int):
@@ -116,53 +122,60 @@ class Settling(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "at long, partition int, offset long, detail string")
-        self.others = handle.getListState("others", "at long, partition int, offset long")
+        self.held = handle.getListState("held", "rows binary")
 
-    def _wake(self, at: int) -> None:
-        # By the minute, as the rows of a busy key are settled together.
+    def _free_at(self, rows: pd.DataFrame) -> pd.Series:
+        """When the time of each row is up: nothing that waits or is yet to come can need it."""
+        return rows["at"] + np.where(rows["waits"], self.after, self.before + self.after)
+
+    def _wake(self, rows: pd.DataFrame) -> None:
+        """Come back when the next waiting row is due, or else when all rows can go."""
+        free = self._free_at(rows)
+        at = int(free[rows["waits"]].min() if rows["waits"].any() else free.max())
         self.handle.registerTimer(-(-at // 1000 // MINUTE) * MINUTE)
 
+    def _pack(self, rows: pd.DataFrame) -> tuple[bytes]:
+        packed = io.BytesIO()
+        rows.reset_index(drop=True).to_feather(packed)
+        return (packed.getvalue(),)
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        wake = {(key[1] + 1) * self.width + self.after}
         for batch in rows:
-            own = batch[batch["waits"]]
-            other = batch[~batch["waits"]]
-            if len(own):
-                self.waiting.appendList(list(own[["at", "partition", "offset", "detail"]].itertuples(index=False, name=None)))
-                wake |= set((-(-(own["at"] + self.after) // 1000 // MINUTE) * MINUTE * 1000).tolist())
-            if len(other):
-                self.others.appendList(list(other[["at", "partition", "offset"]].itertuples(index=False, name=None)))
-        for at in wake:
-            self._wake(int(at))
+            self.held.appendValue(self._pack(batch[HELD]))
+            self._wake(batch)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = list(self.waiting.get()) if self.waiting.exists() else []
-        due = [r for r in waiting if r[0] + self.after <= now]
-        if due:
-            others = sorted(tuple(r) for r in self.others.get()) if self.others.exists() else []
-            times = np.array([r[0] for r in others], np.int64)
-            at = np.array([r[0] for r in due], np.int64)
-            first = np.searchsorted(times, at - self.before, "left")
-            end = np.searchsorted(times, at + self.after, "right")
-            latest = [others[b - 1] if b > a else (None, None, None) for a, b in zip(first, end)]
-            yield pd.DataFrame({
-                "merchandise_id": key[0], "partition": pd.array([r[1] for r in due], "Int32"),
-                "offset": [r[2] for r in due], "at": at, "detail": [r[3] for r in due], "matches": end - first,
-                "match_partition": pd.array([r[1] for r in latest], "Int32"),
-                "match_offset": pd.array([r[2] for r in latest], "Int64"),
-                "match_at": pd.array([r[0] for r in latest], "Int64"),
-            })
-            left = [tuple(r) for r in waiting if r[0] + self.after > now]
-            self.waiting.clear()
-            if left:
-                self.waiting.put(left)
-            waiting = left
-        if not waiting and (key[1] + 1) * self.width <= now:
-            self.waiting.clear()
-            self.others.clear()
+        if not self.held.exists():
+            return
+        rows = pd.concat([pd.read_feather(io.BytesIO(r[0])) for r in self.held.get()], ignore_index=True)
+        free = self._free_at(rows) <= now
+        if (free & rows["waits"]).any():
+            yield self._settled(rows, free & rows["waits"])
+        left = rows[~free]
+        self.held.clear()
+        if len(left):
+            self.held.put([self._pack(left)])
+            self._wake(left)
+
+    def _settled(self, rows: pd.DataFrame, due: pd.Series) -> pd.DataFrame:
+        # One line of numbers for all merchandise and stretches, each with a section of its own.
+        section = rows.groupby(["merchandise_id", "stretch"], sort=False).ngroup()
+        place = section * 3 * self.width + rows["at"] - (rows["stretch"] - 1) * self.width
+        others = rows.assign(place=place)[~rows["waits"]].sort_values(["place", "partition", "offset"])
+        own, at = rows[due], place[due].to_numpy()
+        first = np.searchsorted(others["place"], at - self.before, "left")
+        end = np.searchsorted(others["place"], at + self.after, "right")
+        latest = others[["partition", "offset", "at"]].reset_index(drop=True).astype("Int64").reindex(
+            np.where(end > first, end - 1, -1)
+        )
+        return pd.DataFrame({
+            "merchandise_id": own["merchandise_id"].array, "partition": own["partition"].array,
+            "offset": own["offset"].array, "at": own["at"].array, "detail": own["detail"].array, "matches": end - first,
+            "match_partition": latest["partition"].astype("Int32").array,
+            "match_offset": latest["offset"].array, "match_at": latest["at"].array,
+        })
 
     def close(self) -> None:
         pass
@@ -173,20 +186,22 @@ def settle(waiting: DataFrame, others: DataFrame, before: str | None, after: str
 
     Both streams have merchandise_id, partition, offset and timestamp, `waiting` also `detail`.
     Returned are the number of matches and the latest, ties going to the larger partition and
-    offset. Rows are kept by merchandise and stretch of time, so a popular one has many tasks.
+    offset. Rows are dealt to `STATE_KEYS` keys by merchandise and stretch of time, so a popular one
+    has many tasks and rare ones share the cost of looking up their state.
     """
     use_rocksdb_state(waiting.sparkSession)
     back, ahead = (micros(t) if t else 0 for t in (before, after))
     width = max(back, ahead)
     at = F.unix_micros("timestamp")
-    columns = ["merchandise_id", "stretch", "timestamp", "waits", at.alias("at"), "partition", "offset", "detail"]
+    state_key = F.pmod(F.xxhash64("merchandise_id", "stretch"), F.lit(STATE_KEYS)).alias("state_key")
+    columns = [state_key, "timestamp", "waits", "merchandise_id", "stretch", at.alias("at"), "partition", "offset", "detail"]
     own = waiting.withColumn("waits", F.lit(True)).withColumn("stretch", F.floor(at / width))
     reach = F.sequence(F.floor((at - ahead) / width), F.floor((at + back) / width))
     other = others.withColumn("waits", F.lit(False)).withColumn("detail", F.lit(None).cast("string")).withColumn(
         "stretch", F.explode(reach)
     )
     return own.select(*columns).unionByName(other.select(*columns)).groupBy(
-        "merchandise_id", "stretch"
+        "state_key"
     ).transformWithStateInPandas(Settling(back, ahead, width), SETTLED, "Append", "EventTime")
 
 
