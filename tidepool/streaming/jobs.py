@@ -19,6 +19,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -197,7 +199,7 @@ def log_rows(spark: SparkSession, folder: str) -> DataFrame:
 def hot_pages_job(arrival=newest_before_line) -> CarriedJob:
     """The five most viewed urls of every 5-minute window sliding by 5 seconds."""
     return page_windows(
-        arrival, "5 minutes", "5 seconds", rank=lambda counts: access_log.rank_windows(counts, 5)
+        arrival, "5 minutes", "5 seconds", rank=partial(access_log.rank_panes, n=5)
     )
 
 

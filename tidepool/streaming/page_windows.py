@@ -41,13 +41,12 @@ def newest_before_file(events: DataFrame) -> DataFrame:
 def page_windows(
     arrival, size: str, slide: str, rank=None, delay: str = "10 seconds"
 ) -> CarriedJob:
-    """Views per url and window over parsed log rows; `rank`, if given, is applied to the
-    counts of the windows that close. `arrival` is one of the two functions above."""
+    """Views per url and window over parsed log rows; `rank`, if given, ranks the
+    urls of the windows that close, from their panes. `arrival` is one of the two functions above."""
     width, step = micros(size), micros(slide)
 
     def counts(panes: DataFrame) -> DataFrame:
-        found = pane_windows(panes, ["url"], size, slide, by_window=rank is not None)
-        return rank(found) if rank else found
+        return rank(panes, size, slide) if rank else pane_windows(panes, ["url"], size, slide)
 
     def combine(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
         newest = batch.agg(F.max(F.unix_micros("event_time"))).first()[0]
