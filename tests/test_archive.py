@@ -45,3 +45,14 @@ def test_a_stopped_replay_goes_on_without_loss_or_repeats(spark, tmp_path, start
 
 def test_replay_since_a_time_equals_reading_the_topic(spark, sf_small):
     assert_same_rows(order_replay_stream(spark, sf_small), messages.ORDER_MESSAGES_SINCE_SQL, sf_small)
+
+
+def test_a_replay_waits_for_its_offset_and_is_planned_without_python(spark, tmp_path):
+    archive, table, checkpoint = (str(tmp_path / n) for n in ("archive", "table", "checkpoint"))
+    for offsets in (range(4), range(4, 9)):
+        archive_topic(records(spark, 0, offsets), archive)
+        query = start_to_parquet(replay_topic(spark, archive, {0: 7}), table, checkpoint)
+        run_until_done(query)
+        # A source written in Python would keep processes of its own beside the driver.
+        assert query.lastProgress["sources"][0]["description"].startswith("FileStreamSource")
+    assert sorted(r["offset"] for r in spark.read.parquet(table).collect()) == [7, 8]

@@ -3,34 +3,23 @@
 `archive_topic` appends message records to a folder with one part for each partition of the topic.
 `replay_topic` reads such a folder as a stream, as a consumer would read the topic: from the
 earliest record, from given offsets, or from a point in time. A trigger reads what has been
-archived since the last one, new partitions too, in tasks of a bounded number of offsets. The
-stream's checkpoint holds the next offset of each partition, so a stopped replay goes on where
-it was. Records of a partition must be archived in order of their offsets.
+archived since the last one, new partitions too. The stream's checkpoint holds the files that were
+read, so a stopped replay goes on where it was. Records of a partition must be archived in order of
+their offsets.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
-import pyarrow as pa
-import pyarrow.compute
-import pyarrow.fs
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-#: Offsets that one task reads at most.
-TASK_OFFSETS = 100_000
-SCHEMA = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
-COLUMNS = pa.schema([
-    ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC")),
-    ("timestamp_type", pa.int32()), ("key", pa.binary()), ("value", pa.binary()),
-])
+STORED = "topic string, offset long, micros long, timestamp_type int, key binary, value binary, partition int"
+#: Where Spark tells the tasks of a stream the number of their batch.
+BATCH = "streaming.sql.batchId"
 
 
 def archive_topic(records: DataFrame, path: str) -> None:
@@ -46,136 +35,47 @@ def archive_topic(records: DataFrame, path: str) -> None:
 
 def replay_topic(
     spark: SparkSession, path: str, start: str | dt.datetime | dict[int, int] = "earliest",
-    task_offsets: int = TASK_OFFSETS,
+    task_offsets: int | None = None,
 ) -> DataFrame:
     """The archive at `path` as a stream of message records.
 
     `start` is 'earliest', the next offset of each partition, or a time: then each partition starts
-    at its first record that isn't older, and gives only later records if it has none.
+    at its first record that isn't older, and gives only later records if it has none. Tasks follow
+    the splits of the files; with `task_offsets`, ranges of so many offsets are dealt to them.
     """
-    spark.dataSource.register(TopicArchive)
     if isinstance(start, dt.datetime):
-        position = {"micros": round(start.timestamp() * 1_000_000)}
+        wanted = _from_start(_offsets_at(spark, path, start)) | F.pandas_udf(_resumed, "boolean")("partition")
     elif isinstance(start, dict):
-        position = {"offsets": {str(p): o for p, o in start.items()}}
+        wanted = _from_start(start)
     elif start == "earliest":
-        position = {"offsets": {}}
+        wanted = F.lit(True)
     else:
         raise ValueError(f"unknown start position {start!r}")
-    options = {"path": path, "start": json.dumps(position), "task_offsets": str(task_offsets)}
-    return spark.readStream.format(TopicArchive.name()).options(**options).load()
-
-
-@dataclass(frozen=True)
-class RowGroup:
-    """A row group of an archive file, with its range of offsets and its latest time."""
-
-    file: str
-    number: int
-    partition: int
-    first: int
-    last: int
-    latest: int
-
-
-@dataclass
-class OffsetRange(InputPartition):
-    """The offsets from `start` up to `end` of a partition, and the row groups that may hold them."""
-
-    partition: int
-    start: int
-    end: int
-    groups: Sequence[RowGroup]
-
-
-def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
-    local = re.sub(r"^file:/+", "/", path)
-    return (pa.fs.LocalFileSystem(), local) if local.startswith("/") else pa.fs.FileSystem.from_uri(path)
-
-
-class TopicArchive(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "topic_archive"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return ArchiveReader(self.options["path"], json.loads(self.options["start"]), int(self.options["task_offsets"]))
-
-
-class ArchiveReader(DataSourceStreamReader):
-    """Plans ranges of offsets from the footers of the archive's files; each footer is read once."""
-
-    def __init__(self, path: str, start: dict, task_offsets: int):
-        self.path, self.start, self.task_offsets = path, start, task_offsets
-        self.files: dict[str, list[RowGroup]] = {}
-
-    def _groups(self) -> dict[int, list[RowGroup]]:
-        """The row groups of each partition by first offset, new files included."""
-        files, root = _open(self.path)
-        for info in files.get_file_info(pa.fs.FileSelector(root, recursive=True)):
-            place = re.search(r"/partition=(\d+)/[^/_.][^/]*\.parquet$", info.path)
-            if place and info.path not in self.files:
-                footer = pq.read_metadata(info.path, filesystem=files)
-                names = footer.schema.to_arrow_schema().names
-                self.files[info.path] = [
-                    RowGroup(info.path, i, int(place[1]), offsets.min, offsets.max, micros.max)
-                    for i in range(footer.num_row_groups)
-                    for offsets, micros in [[
-                        footer.row_group(i).column(names.index(c)).statistics for c in ("offset", "micros")
-                    ]]
-                ]
-        found: dict[int, list[RowGroup]] = {}
-        for group in sorted((g for groups in self.files.values() for g in groups), key=lambda g: g.first):
-            found.setdefault(group.partition, []).append(group)
-        return found
-
-    def initialOffset(self) -> dict:
-        if "offsets" in self.start:
-            return self.start["offsets"]
-        return {str(p): self._offset_at(groups, self.start["micros"]) for p, groups in self._groups().items()}
-
-    def _offset_at(self, groups: list[RowGroup], micros: int) -> int:
-        """The first offset whose record isn't older than `micros`, or the one after the last."""
-        files, _ = _open(self.path)
-        found = max(g.last for g in groups) + 1
-        for group in groups:
-            if group.first < found and group.latest >= micros:
-                rows = pq.ParquetFile(group.file, filesystem=files).read_row_group(group.number, ["offset", "micros"])
-                late = rows.filter(pa.compute.greater_equal(rows["micros"], micros))
-                found = min(found, pa.compute.min(late["offset"]).as_py())
-        return found
-
-    def latestOffset(self) -> dict:
-        return {str(p): max(g.last for g in groups) + 1 for p, groups in sorted(self._groups().items())}
-
-    def partitions(self, start: dict, end: dict) -> Sequence[OffsetRange]:
-        groups, ranges = self._groups(), []
-        for partition, upto in end.items():
-            own = groups[int(partition)]
-            first = max(start.get(partition, 0), own[0].first)
-            for at in range(first, upto, self.task_offsets):
-                stop = min(at + self.task_offsets, upto)
-                held = [g for g in own if g.first < stop and g.last >= at]
-                if held:
-                    ranges.append(OffsetRange(int(partition), at, stop, held))
-        return ranges
-
-    def read(self, partition: OffsetRange) -> Iterator[pa.RecordBatch]:
-        files, _ = _open(self.path)
-        for group in partition.groups:
-            file = pq.ParquetFile(group.file, filesystem=files)
-            for rows in file.iter_batches(batch_size=10_000, row_groups=[group.number]):
-                offset = rows["offset"]
-                wanted = pa.compute.and_(
-                    pa.compute.greater_equal(offset, partition.start), pa.compute.less(offset, partition.end)
-                )
-                rows = rows.filter(wanted)
-                columns = {
-                    **{name: rows[name] for name in rows.schema.names},
-                    "timestamp": rows["micros"], "partition": pa.repeat(partition.partition, len(rows)),
-                }
-                if len(rows):
-                    yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in COLUMNS], schema=COLUMNS)
+    records = spark.readStream.schema(STORED).parquet(path).where(wanted).select(
+        "topic", "partition", "offset", F.timestamp_micros("micros").alias("timestamp"), "timestamp_type", "key", "value"
+    )
+    if task_offsets:
+        records = records.repartition("partition", F.floor(F.col("offset") / task_offsets))
+    return records
+
+
+def _from_start(offsets: dict[int, int]) -> Column:
+    """Whether a record is at or behind the start of its partition, if that has one."""
+    if not offsets:
+        return F.lit(True)
+    starts = F.create_map(*(F.lit(x) for pair in offsets.items() for x in pair))
+    return F.col("offset") >= F.coalesce(starts[F.col("partition")], F.lit(0))
+
+
+def _offsets_at(spark: SparkSession, path: str, start: dt.datetime) -> dict[int, int]:
+    """Each partition's first offset whose record isn't older than `start`, or the one after its last."""
+    micros = round(start.timestamp() * 1_000_000)
+    found = spark.read.schema(STORED).parquet(path).groupBy("partition").agg(F.coalesce(
+        F.min(F.when(F.col("micros") >= micros, F.col("offset"))), F.max("offset") + 1
+    ).alias("first"))
+    return {r["partition"]: r["first"] for r in found.collect()}
+
+
+def _resumed(partition: pd.Series) -> pd.Series:
+    """Whether the stream is past its first batch: what it finds then was archived after its start."""
+    return pd.Series(int(TaskContext.get().getLocalProperty(BATCH)) > 0, index=partition.index)
