@@ -103,3 +103,14 @@ def test_one_state_key_settles_many_merchandise_and_frees_them():
     out, = job.handleExpiredTimer((0,), clock, None)
     assert dict(zip(out["offset"], out["matches"])) == {1: 1, 3: 0, 5: 0}
     assert held == []
+
+
+def test_settling_streams_keep_their_python_workers_between_batches(spark, capsys):
+    # A plan with TransformWithState starts new Python processes for every batch and every resumed stream.
+    records = spark.readStream.format("rate").load().selectExpr(
+        "'t' as topic", "0 as partition", "value as offset", "timestamp", "cast('{}' as binary) as value"
+    )
+    for job in (order_jobs.attributed_orders, order_jobs.abandoned_clicks):
+        job(records, records).explain()
+        plan = capsys.readouterr().out
+        assert "PandasWithState" in plan and "TransformWithState" not in plan

@@ -14,7 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.operators.windows import micros
 from tidepool.plans import messages
@@ -109,7 +110,52 @@ def join_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return side("click", "left").unionByName(side("order", "right"))
 
 
-class Settling(StatefulProcessor):
+class SavedRows(list):
+    """What `Settling` holds for a key, with its timers, as one value of the stream's state."""
+
+    SCHEMA = "held array<binary>, timers array<long>"
+
+    def __init__(self, state: GroupState):
+        held, timers = state.get if state.exists else ([], [])
+        super().__init__(held)
+        self.state, self.timers = state, list(timers)
+
+    def getListState(self, name: str, schema: str) -> SavedRows:
+        return self
+
+    def exists(self) -> bool:
+        return bool(self)
+
+    def get(self) -> Iterator[tuple[bytes]]:
+        return ((rows,) for rows in self)
+
+    def appendValue(self, value: tuple[bytes]) -> None:
+        self.append(value[0])
+
+    def put(self, values: list[tuple[bytes]]) -> None:
+        self[:] = [rows for rows, in values]
+
+    def registerTimer(self, at: int) -> None:
+        self.timers.append(at)
+
+    def getCurrentWatermarkInMs(self) -> int:
+        return self.state.getCurrentWatermarkMs()
+
+    def expired(self) -> bool:
+        """Take away the timers that the watermark has reached; whether there were any."""
+        left = [at for at in self.timers if at > self.getCurrentWatermarkInMs()]
+        found, self.timers = len(left) < len(self.timers), left
+        return found
+
+    def save(self) -> None:
+        if self:
+            self.state.update((list(self), self.timers))
+            self.state.setTimeoutTimestamp(min(self.timers))
+        elif self.state.exists:
+            self.state.remove()
+
+
+class Settling:
     """Holds rows until the time is up for anything that could match them.
 
     A row at time t matches those of the other side from t - before to t + after that have the same
@@ -120,7 +166,16 @@ class Settling(StatefulProcessor):
     def __init__(self, before: int, after: int, width: int):
         self.before, self.after, self.width = before, after, width
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
+    def advance(self, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Hold a key's new rows, and give those whose time is up."""
+        saved = SavedRows(state)
+        self.init(saved)
+        yield from self.handleInputRows(key, (batch for batch in batches if len(batch)), saved)
+        while saved.expired():
+            yield from self.handleExpiredTimer(key, saved, None)
+        saved.save()
+
+    def init(self, handle: SavedRows) -> None:
         self.handle = handle
         self.held = handle.getListState("held", "rows binary")
 
@@ -177,9 +232,6 @@ class Settling(StatefulProcessor):
             "match_offset": latest["offset"].array, "match_at": latest["at"].array,
         })
 
-    def close(self) -> None:
-        pass
-
 
 def settle(waiting: DataFrame, others: DataFrame, before: str | None, after: str | None) -> DataFrame:
     """Each row of `waiting` once, when nothing can match it any more, with its matches.
@@ -187,7 +239,8 @@ def settle(waiting: DataFrame, others: DataFrame, before: str | None, after: str
     Both streams have merchandise_id, partition, offset and timestamp, `waiting` also `detail`.
     Returned are the number of matches and the latest, ties going to the larger partition and
     offset. Rows are dealt to `STATE_KEYS` keys by merchandise and stretch of time, so a popular one
-    has many tasks and rare ones share the cost of looking up their state.
+    has many tasks and rare ones share the cost of looking up their state. `applyInPandasWithState`
+    keeps its Python workers from batch to batch, so a stream that is often resumed starts quickly.
     """
     use_rocksdb_state(waiting.sparkSession)
     back, ahead = (micros(t) if t else 0 for t in (before, after))
@@ -202,7 +255,9 @@ def settle(waiting: DataFrame, others: DataFrame, before: str | None, after: str
     )
     return own.select(*columns).unionByName(other.select(*columns)).groupBy(
         "state_key"
-    ).transformWithStateInPandas(Settling(back, ahead, width), SETTLED, "Append", "EventTime")
+    ).applyInPandasWithState(
+        Settling(back, ahead, width).advance, SETTLED, SavedRows.SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def attributed_orders(clicks: DataFrame, orders: DataFrame, delay: str = "10 seconds", within: str = "10 minutes") -> DataFrame:
