@@ -200,6 +200,23 @@ def test_windows_close_between_landed_files_of_text_lines(spark, tmp_path):
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
 
 
+def test_rows_find_their_files_mark_where_they_are(spark):
+    day = lambda n: dt.datetime(2026, 3, n)
+    files = ["logs/access-20260302-b.log", "access-20260302", "x/access-20260303.log", "", "x/", "a\nb", None]
+    events = spark.createDataFrame([(f, day(9 - i)) for i, f in enumerate(files)], "file_name string, event_time timestamp")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        marked = newest_before_file(events)
+        got = {r.file_name: r.high_water for r in marked.collect()}
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # The newest row has no file name: it comes before all others and is left out itself.
+    assert got == {"": day(3), "x/": day(3), "a\nb": day(6), files[0]: day(6), files[1]: day(6), files[2]: day(9)}
+    assert "SortMergeJoin" not in plan
+
+
 def test_rolling_word_count_stream_resumes(spark, sf_small, tmp_path):
     use_rocksdb_state(spark)
     source = f"{sf_small}/text_lines.parquet"

hot_pages_watermarked: look up a file's watermark without moving the rows

Symptom: to give each row the watermark of its log file, all rows were shuffled by day, so that one task got a whole day, and a regular expression ran over every file name twice.
Evidence: on 2.4 million lines this shuffle moved 37 MB; its stage and the one that finds the newest time of each file took 48 of the run's CPU seconds, more than any other step.
Fix: the table of watermarks, one row per day of the log, is broadcast; the day is cut from the name with plain string functions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1257 -> 1215 s, shuffle 1.84 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.28 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1611 -> 940 MB; at 6 GB of input CPU 5632 -> 3925 s, shuffle 8.71 -> 7.49 GB, spill 1.35 -> 0.00 GB, read 19.80 -> 18.60 GB, longest task 73 -> 25 s, peak JVM execution memory of a task 1913 -> 1040 MB; with hot keys, at 1 GB of input CPU 1103 -> 775 s, shuffle 1.00 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 789 -> 453 MB.

@@ -15,8 +15,8 @@ from tidepool.operators.scan import global_running_max
 from tidepool.operators.windows import micros, pane_counts, pane_windows
 from tidepool.streaming.carried import CarriedJob
 
-#: A log file's name up to its day, such as access-20260302.
-LANDED_FILE = r"([^/]{0,15})[^/]*\z"
+#: Length of a log file's name up to its day, such as access-20260302.
+DAY_NAME = 15
 
 
 def newest_before_line(events: DataFrame) -> DataFrame:
@@ -30,12 +30,13 @@ def newest_before_file(events: DataFrame) -> DataFrame:
     The files of one day land together, days in the order of their names. There is one row
     per day to put in order. A day's files must all be read in one micro-batch.
     """
-    named = events.withColumn("_file", F.regexp_extract("file_name", LANDED_FILE, 1))
+    name = F.substring_index("file_name", "/", -1)
+    named = events.withColumn("_file", F.substring(name, 1, DAY_NAME))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     marks = named.groupBy("_file").agg(F.max("event_time").alias("_newest")).select(
         "_file", F.max("_newest").over(earlier).alias("high_water")
     )
-    return named.join(marks, "_file").drop("_file")
+    return named.join(F.broadcast(marks), "_file").drop("_file")
 
 
 def page_windows(
