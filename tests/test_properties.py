@@ -2,6 +2,7 @@
 Python computation over the same rows."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -128,3 +129,17 @@ def test_counts_behind_the_first_are_left_out_before_ranking(spark, ascending):
     want = sorted(rank_windows(every, 3, ascending).collect())
     assert sorted(rank_windows(leading, 3, ascending).collect()) == want
     assert leading.count() < every.count() / 4
+
+
+def test_sliding_counts_move_counts_twice_and_keep_odd_rows(spark):
+    # Repeated rows, no key, an empty one, no time, times before 1970 and a key seen for hours.
+    rows = [("a", -7), ("a", -7), (None, 3), (None, 3), ("", 3), ("b", None), *(("c", t) for t in range(0, 9000, 45))]
+    df = spark.createDataFrame(rows, "url string, at long").select("url", F.timestamp_seconds("at").alias("ts"))
+    counts = sliding_counts(df, "ts", ["url"], "5 minutes", "5 seconds")
+    want = Counter((at // 5 * 5 - 5 * i, url) for url, at in rows if at is not None for i in range(60))
+    got = counts.select(F.unix_seconds("window_start"), "url", "views").collect()
+    assert len(got) == len(want)
+    assert {(r[0], r[1]): r[2] for r in got} == want
+    # Once to count the rows of each pane, once to bring a key's panes together.
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

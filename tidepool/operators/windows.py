@@ -72,25 +72,42 @@ def _panes(df, ts, keys, width, step, weight, high_water, delay):
     ).where(F.col("_first") <= F.col("_pane"))
 
 
+def _chunk_windows(width: int, step: int) -> int:
+    """Windows in a chunk: a fixed number of blocks of half a window's length."""
+    return max(1, width // step // 2) * CHUNK_BLOCKS
+
+
+def _chunked(panes: DataFrame, keys: Sequence[str], chunk: int) -> DataFrame:
+    """Panes cut at the ends of chunks of windows, those of a key and `_chunk` brought together.
+
+    A key's runs then need only its rows of one chunk, and no further shuffle.
+    """
+    return panes.select(*keys, "_first", "_pane", "_n", F.explode(F.sequence(
+        F.floor(F.col("_first") / chunk), F.floor(F.col("_pane") / chunk)
+    )).alias("_chunk")).select(
+        *keys, "_chunk", "_n", F.greatest("_first", F.col("_chunk") * chunk).alias("_first"),
+        F.least("_pane", (F.col("_chunk") + 1) * chunk - 1).alias("_pane"),
+    ).repartition(*keys, "_chunk")
+
+
 def _runs(panes: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
     # A key's count is constant across consecutive windows except where a pane enters
-    # (+n at its first window) or leaves (-n after its last). Sum the changes per key and
-    # window index and run them in window order: each row is a run of windows
-    # [_j, _next) over which the key has the same count.
+    # (+n at its first window) or leaves (-n after its last). Add the changes up per key in
+    # window order: each row is a run of windows [_j, _next) over which the key has the same
+    # count. Of several changes at one window only the last has the full sum and a later _next.
     changes = panes.select(
         *keys, F.explode(F.array(
             F.struct(F.col("_first").alias("j"), F.col("_n").alias("d")),
             F.struct((F.col("_pane") + 1).alias("j"), (-F.col("_n")).alias("d")),
         )).alias("_c"),
-    )
-    points = changes.groupBy(*keys, F.col("_c.j").alias("_j")).agg(F.sum("_c.d").alias("_d"))
+    ).select(*keys, F.col("_c.j").alias("_j"), F.col("_c.d").alias("_d"))
     along = Window.partitionBy(*keys).orderBy("_j")
-    return points.select(
+    return changes.select(
         *keys, "_j",
         F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias(count_col),
         F.lead("_j").over(along).alias("_next"),
-    ).where(F.col(count_col) > 0)
+    ).where((F.col(count_col) > 0) & (F.col("_next") > F.col("_j")))
 
 
 def _expand(runs: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
@@ -155,7 +172,8 @@ def pane_windows(
 ) -> DataFrame:
     """The second half of `sliding_counts`: the count of every window and key from panes."""
     width, step = _check(size, slide)
-    counts = _expand(_runs(panes, keys, count_col), keys, count_col)
+    cut = _chunked(panes, keys, _chunk_windows(width, step))
+    counts = _expand(_runs(cut, [*keys, "_chunk"], count_col), keys, count_col)
     return _bounds(counts, width, step, [*keys, count_col])
 
 
@@ -175,14 +193,7 @@ def leading_windows(
     """
     width, step = _check(size, slide)
     block = max(1, width // step // 2)
-    chunk = block * CHUNK_BLOCKS
-    # Panes are cut at the ends of chunks, so a key's runs need only its rows of one chunk.
-    cut = panes.select(key, "_first", "_pane", "_n", F.explode(F.sequence(
-        F.floor(F.col("_first") / chunk), F.floor(F.col("_pane") / chunk)
-    )).alias("_chunk")).select(
-        key, "_chunk", "_n", F.greatest("_first", F.col("_chunk") * chunk).alias("_first"),
-        F.least("_pane", (F.col("_chunk") + 1) * chunk - 1).alias("_pane"),
-    ).repartition(key, "_chunk")
+    cut = _chunked(panes, [key], _chunk_windows(width, step))
     place = F.col(count_col) if ascending else -F.col(count_col)
     runs = _runs(cut, [key, "_chunk"], count_col).withColumn("_block", F.explode(F.sequence(
         F.floor(F.col("_j") / block), F.floor((F.col("_next") - 1) / block)
